@@ -9,7 +9,7 @@ SECONDS_PER_DAY = 86400
 SECONDS_PER_HOUR = 3600
 
 # The one accepted text form of a time: 'YYYY-MM-DD HH:MM:SS'.
-TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIME_TEXT_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 TIME_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adoptscope.operators import adoption, features, profile, quality, segments, visits
 from adoptscope.session import new_work_dir, use_utc
-from adoptscope.sources import tables
+from adoptscope.sources import csv_io, ingest, landing, tables
 
 
 def _inputs(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -295,3 +295,68 @@ def engagement_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
     (u,) = _inputs(spark, tables_dir, "users")
     ordered = tables.engagement_in_file_order(spark, tables_dir)
     return quality.engagement_quality_report(ordered, u)
+
+
+# ---- landing batches --------------------------------------------------------------------
+
+def csv_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing CSV files with their table names and data-line counts."""
+    (lf,) = _inputs(spark, tables_dir, "landing_files")
+    return landing.csv_catalog(lf)
+
+
+def landing_users_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (lf,) = _inputs(spark, tables_dir, "landing_files")
+    return landing.landing_users_rows(lf)
+
+
+def landing_engagement_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (lf,) = _inputs(spark, tables_dir, "landing_files")
+    return landing.landing_engagement_rows(lf)
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid landing lines, written to their own table and read back."""
+    (lf,) = _inputs(spark, tables_dir, "landing_files")
+    path = new_work_dir(spark, "quarantine")
+    landing.quarantine_bad_lines(lf).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def upsert_landing_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """users merged with the valid landing account rows, written as a new table version."""
+    u, lf = _inputs(spark, tables_dir, "users", "landing_files")
+    path = new_work_dir(spark, "users_merged")
+    ingest.upsert_users(u, landing.landing_users_rows(lf)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def append_landing_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visit log with every landing visit file appended once (a second append adds nothing)."""
+    e, lf = _inputs(spark, tables_dir, "engagement", "landing_files")
+    table_dir = new_work_dir(spark, "engagement_table")
+    ingest.append_engagement(spark, table_dir, lf, base=e)
+    return ingest.append_engagement(spark, table_dir, lf)
+
+
+def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest log of a run stopped after its first chunk and then resumed to the end."""
+    (lf,) = _inputs(spark, tables_dir, "landing_files")
+    out_dir = new_work_dir(spark, "ingest")
+    ingest.ingest_landing(spark, lf, out_dir, files_per_chunk=1, max_chunks=1)
+    return ingest.ingest_landing(spark, lf, out_dir, files_per_chunk=1)
+
+
+def export_csv_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of users and engagement written as headed CSV files and read back by name."""
+    u, e = _inputs(spark, tables_dir, "users", "engagement")
+    folder = new_work_dir(spark, "csv_export")
+    csv_io.export_csv_inputs(spark, u, e, folder)
+    back = csv_io.read_csv_folder(spark, folder)
+    counts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("long").alias("rows"))
+              .groupBy("table_name").agg(F.sum("rows").cast("long").alias("rows"))
+              for name, df in sorted(back.items())]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
