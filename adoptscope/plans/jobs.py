@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adoptscope.modeling import evaluation, forest, search, study
 from adoptscope.operators import adoption, features, profile, quality, segments, visits
 from adoptscope.session import new_work_dir, use_utc
 from adoptscope.sources import csv_io, ingest, landing, tables
@@ -360,3 +361,119 @@ def export_csv_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# ---- the adoption model -------------------------------------------------------------------
+
+# The runnable search jobs sample this many candidates so that a study finishes in
+# minutes on one machine; the library's searches default to 1000 (SearchSpec).
+JOB_SEARCH_CANDIDATES = 16
+JOB_SPEC = study.SearchSpec(n_candidates=JOB_SEARCH_CANDIDATES)
+ABLATED = ("n_visits", "intersession_mu", "usage_tenure")
+
+
+def _training(spark: SparkSession, tables_dir: str, spec: study.SearchSpec = JOB_SPEC):
+    u, e = _inputs(spark, tables_dir, "users", "engagement")
+    return study.study_data(u, e, spec)
+
+
+def _with_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    data = _training(spark, tables_dir)
+    return data.training.withColumn("fold", evaluation.fold_of(F.col("user_id"), 5))
+
+
+def group_kfold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.group_kfold(_training(spark, tables_dir).training, 5)
+
+
+def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.class_weights(_training(spark, tables_dir).training)
+
+
+def fold_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.fold_summary(_with_folds(spark, tables_dir))
+
+
+def classification_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold scores of the rules "adopted if n_visits >= t", t = 2..9."""
+    return evaluation.threshold_scores(_with_folds(spark, tables_dir))
+
+
+def threshold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.threshold_metrics(evaluation.threshold_scores(_with_folds(spark, tables_dir)))
+
+
+def cv_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.cv_score_summary(evaluation.threshold_scores(_with_folds(spark, tables_dir)))
+
+
+def top_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scores = evaluation.threshold_scores(_with_folds(spark, tables_dir))
+    return evaluation.top_models(evaluation.cv_score_summary(scores))
+
+
+def sample_search_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default 1000 seeded draws from the stored search space."""
+    (space,) = _inputs(spark, tables_dir, "param_space")
+    return search.candidates_frame(spark, search.sample_candidates(space, 1000, forest.DEFAULT_SEED))
+
+
+def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The study's best setting fitted on all training rows, scoring its own rows."""
+    data = _training(spark, tables_dir)
+    training = data.training.cache()
+    try:
+        model = forest.fit_pipeline(training, data.features, forest.ForestSettings(),
+                                    forest.DEFAULT_SEED)
+        out = forest.scored(model, training).select("user_id", "label", "probability", "prediction")
+        path = new_work_dir(spark, "forest_fit")
+        out.write.mode("overwrite").parquet(path)
+    finally:
+        training.unpersist()
+    return spark.read.parquet(path)
+
+
+def random_search_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return study.stored_search(spark, tables_dir, JOB_SPEC)
+
+
+def best_model_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return study.best_model_refit(spark, tables_dir, JOB_SPEC)
+
+
+def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return study.feature_importances(spark, tables_dir, JOB_SPEC)
+
+
+def search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return study.search_report(spark, tables_dir, JOB_SPEC, new_work_dir(spark, "search_report"))
+
+
+def predict_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return study.predict_adoption(spark, tables_dir, JOB_SPEC)
+
+
+def feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and spread of F1 per candidate, with all features and without the engineered three."""
+    use_utc(spark)
+    runs = []
+    for name, drop in (("all", ()), ("without_engineered", ABLATED)):
+        spec = study.SearchSpec(n_candidates=JOB_SEARCH_CANDIDATES, drop=drop)
+        summary = evaluation.cv_score_summary(study.stored_search(spark, tables_dir, spec))
+        runs.append(summary.select(F.lit(name).alias("feature_set"), "candidate", "mean_score",
+                                   "std_score"))
+    return runs[0].unionByName(runs[1])
+
+
+def cohort_subset_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The search on the adopted and sporadic cohorts only."""
+    use_utc(spark)
+    spec = study.SearchSpec(n_candidates=JOB_SEARCH_CANDIDATES, segments=("adopted", "sporadic"))
+    top = evaluation.top_models(evaluation.cv_score_summary(study.stored_search(spark, tables_dir, spec)))
+    n_rows = _training(spark, tables_dir, spec).training.count()
+    return top.withColumn("n_rows", F.lit(n_rows).cast("long"))
