@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from adoptscope.modeling import evaluation, forest, search, study
 from adoptscope.operators import adoption, features, profile, quality, segments, visits
 from adoptscope.session import new_work_dir, use_utc
+from adoptscope.streaming import visits as streaming
 from adoptscope.sources import csv_io, ingest, landing, tables
 
 
@@ -477,3 +478,69 @@ def cohort_subset_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     top = evaluation.top_models(evaluation.cv_score_summary(study.stored_search(spark, tables_dir, spec)))
     n_rows = _training(spark, tables_dir, spec).training.count()
     return top.withColumn("n_rows", F.lit(n_rows).cast("long"))
+
+
+# ---- streams ----------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = new_work_dir(spark, name)
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def streaming_visit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visit statistics kept current by a stream over the visit log, read after it has caught up."""
+    use_utc(spark)
+    out, ckpt = _stream_dirs(spark, "stream_visit_stats")
+    return streaming.streaming_visit_stats(spark, tables.table_path(tables_dir, "engagement"), out, ckpt)
+
+
+def streaming_adoption_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohorts kept current by a stream over the visit log."""
+    use_utc(spark)
+    out, ckpt = _stream_dirs(spark, "stream_cohorts")
+    return streaming.streaming_adoption_flags(spark, tables.table_path(tables_dir, "engagement"),
+                                              out, ckpt)
+
+
+def streaming_reengagement_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Idle-return alerts from a stream over the visit log."""
+    use_utc(spark)
+    out, ckpt = _stream_dirs(spark, "stream_alerts")
+    return streaming.streaming_reengagement_alerts(
+        spark, tables.table_path(tables_dir, "engagement"), out, ckpt)
+
+
+# ---- the whole study ---------------------------------------------------------------------
+
+def full_adoption_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features, cohorts and profile, then the full, ablated and cohort-subset searches with reports.
+
+    Every table and report is written under one study folder; the result lists
+    the five best settings of each search with its training-row count.
+    """
+    use_utc(spark)
+    folder = new_work_dir(spark, "adoption_study")
+    u, e = _inputs(spark, tables_dir, "users", "engagement")
+    levels = features.category_levels(u, "creation_source")
+    features.user_features(u, e, levels).write.mode("overwrite").parquet(f"{folder}/user_features")
+    adoption.score_adopted(e).write.mode("overwrite").parquet(f"{folder}/cohorts")
+    seg = segments.segment_engagement(u, e, levels=levels)
+    profile.cohort_profile(seg, features.feature_names(levels)).write.mode("overwrite").parquet(
+        f"{folder}/cohort_profile")
+    runs = (("all_features", JOB_SPEC),
+            ("without_engineered", study.SearchSpec(n_candidates=JOB_SEARCH_CANDIDATES, drop=ABLATED)),
+            ("adopted_and_sporadic", study.SearchSpec(n_candidates=JOB_SEARCH_CANDIDATES,
+                                                      segments=("adopted", "sporadic"))))
+    summaries = []
+    for name, spec in runs:
+        study.search_report(spark, tables_dir, spec, f"{folder}/{name}")
+        board = evaluation.top_models(evaluation.cv_score_summary(
+            study.stored_search(spark, tables_dir, spec)))
+        n_rows = study.study_data(u, e, spec).training.count()
+        summaries.append(board.select(F.lit(name).alias("run"), "rank", "candidate", "mean_score",
+                                      "std_score", F.lit(n_rows).cast("long").alias("n_rows")))
+    out = summaries[0]
+    for s in summaries[1:]:
+        out = out.unionByName(s)
+    out.write.mode("overwrite").parquet(f"{folder}/summary")
+    return spark.read.parquet(f"{folder}/summary")
