@@ -33,10 +33,10 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def visit_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The visit log at ``source`` (a folder of Parquet files, or one file) as a stream."""
+    """The visit log at ``source`` (a folder or glob of Parquet files, or one file) as a stream."""
     p, fs = _hadoop_path(spark, source)
     reader = spark.readStream.schema(ENGAGEMENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if fs.getFileStatus(p).isDirectory():
+    if any(ch in source for ch in "*?[{") or fs.getFileStatus(p).isDirectory():
         return reader.parquet(source)
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
 
