@@ -132,8 +132,8 @@ def score_adopted_with_inactive(users: DataFrame, engagement: DataFrame, min_vis
 
 
 def cohort_counts(scored: DataFrame) -> DataFrame:
-    """Accounts per cohort; empty cohorts have no row."""
-    return scored.groupBy("user_segment").agg(F.countDistinct("user_id").cast("long").alias("users"))
+    """Accounts per cohort (``scored`` has one row per account); empty cohorts have no row."""
+    return scored.groupBy("user_segment").agg(F.count(F.lit(1)).cast("long").alias("users"))
 
 
 # Step-by-step building blocks: they compose to the same cohorts as score_adopted.
@@ -243,9 +243,10 @@ def adoption_rule_sweep(engagement: DataFrame,
                         max_days: Iterable[int] = (1, 3, 7, 14, 30)) -> DataFrame:
     """Cohort sizes for every (rule, min_visits, max_days) of a grid, in one pass over the log.
 
-    Each account's smallest span per rule and k does not depend on max_days, so
-    one summary per account answers every grid point; the counts then come from
-    a single aggregate over accounts.
+    An account's smallest window span per rule and k does not depend on
+    max_days, so one summary per account answers every grid point: the summary
+    is unpivoted to (rule, k, low, span) rows and counted per (rule, k) with one
+    conditional sum per max_days and cohort.
     """
     rules = list(rules)
     for r in rules:
@@ -253,21 +254,28 @@ def adoption_rule_sweep(engagement: DataFrame,
     ks = sorted(set(int(k) for k in min_visits))
     days_grid = sorted(set(int(d) for d in max_days))
     summary = user_rule_summary(engagement, ks)
-    counts, keys = [], []
+    per_point = []
     for r in rules:
         for k in ks:
-            for d in days_grid:
-                seg = segment_of(r, k, d)
-                for s in SEGMENTS:
-                    name = f"c{len(keys)}"
-                    keys.append((r, k, d, s, name))
-                    counts.append(F.sum((seg == s).cast("long")).alias(name))
-    wide = summary.agg(*counts)
-    stack = ", ".join(f"'{r}', {k}, {d}, '{s}', {name}" for r, k, d, s, name in keys)
+            low = (F.col("n_visits") < k) if r == GAP_SUM else (F.col("active_days") < k)
+            per_point.append(F.struct(F.lit(r).alias("rule"), F.lit(k).alias("min_visits"),
+                                      low.alias("low"), F.col(f"{r}_span_{k}").alias("span")))
+    spans = summary.select(F.explode(F.array(*per_point)).alias("p")).select("p.*")
+    counts = []
+    for d in days_grid:
+        hit_gs = F.coalesce(F.col("span") <= d, F.lit(False))
+        hit_dd = F.coalesce(F.col("span") < d, F.lit(False))
+        hit = F.when(F.col("rule") == GAP_SUM, hit_gs).otherwise(hit_dd)
+        seg = F.when(F.col("low"), F.lit("low")).when(hit, F.lit("adopted")).otherwise(F.lit("sporadic"))
+        for s_name in SEGMENTS:
+            counts.append(F.sum((seg == s_name).cast("long")).alias(f"{s_name}_{d}"))
+    wide = spans.groupBy("rule", "min_visits").agg(*counts)
+    stack = ", ".join(f"{d}, '{s_name}', {s_name}_{d}" for d in days_grid for s_name in SEGMENTS)
     long = wide.selectExpr(
-        f"stack({len(keys)}, {stack}) as (rule, min_visits, max_days, user_segment, users)")
-    return (long.select(F.col("rule"), F.col("min_visits").cast("int"), F.col("max_days").cast("int"),
-                        "user_segment", F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"))
+        "rule", "min_visits",
+        f"stack({len(days_grid) * len(SEGMENTS)}, {stack}) as (max_days, user_segment, users)")
+    return (long.select("rule", F.col("min_visits").cast("int"), F.col("max_days").cast("int"),
+                        "user_segment", F.col("users").cast("long"))
             .where(F.col("users") > 0))
 
 
