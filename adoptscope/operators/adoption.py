@@ -22,7 +22,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adoptscope.functions.times import utc_day
+from adoptscope.functions.times import SECONDS_PER_HOUR, hour_floor, utc_day
 from adoptscope.operators.visits import bucket_gaps, session_gaps_daily, visit_counts
 
 GAP_SUM = "gap_sum"
@@ -40,12 +40,17 @@ def day_profile(engagement: DataFrame) -> DataFrame:
     """One row per (account, UTC day) in the log: ``rows`` with a visited value and their sum.
 
     Days whose rows all lack ``visited`` are kept with ``rows`` 0, so that the
-    account still exists for the low cohort.
+    account still exists for the low cohort. ``all_rows``, ``first_hour`` and
+    ``last_hour`` (epoch hours) also count rows without ``visited``; they give
+    the mean session gap from the same pass over the log.
     """
+    hour = (F.unix_seconds(hour_floor(F.col("time_stamp"))) / SECONDS_PER_HOUR).cast("long")
     return (engagement.where(F.col("user_id").isNotNull())
             .groupBy("user_id", utc_day(F.col("time_stamp")).alias("day"))
             .agg(F.count("visited").alias("rows"),
-                 F.coalesce(F.sum("visited"), F.lit(0)).cast("long").alias("visits")))
+                 F.coalesce(F.sum("visited"), F.lit(0)).cast("long").alias("visits"),
+                 F.count(F.lit(1)).alias("all_rows"),
+                 F.min(hour).alias("first_hour"), F.max(hour).alias("last_hour")))
 
 
 def _active_first_window() -> Window:
@@ -89,10 +94,12 @@ def day_spans(days: DataFrame, ks: Sequence[int]) -> DataFrame:
 
 
 def user_rule_summary(engagement: DataFrame, ks: Sequence[int]) -> DataFrame:
-    """Per logged account: n_visits, active_days and, for each k, each rule's smallest span."""
+    """Per logged account: n_visits, active_days, the hourly span and, per k, each rule's smallest span."""
     spans = day_spans(day_profile(engagement), ks)
     aggs = [F.sum("visits").cast("long").alias("n_visits"),
-            F.sum((F.col("rows") > 0).cast("int")).cast("long").alias("active_days")]
+            F.sum((F.col("rows") > 0).cast("int")).cast("long").alias("active_days"),
+            F.sum("all_rows").cast("long").alias("all_rows"),
+            F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour")]
     for k in ks:
         aggs.append(F.min(f"_gs_{k}").alias(f"gap_sum_span_{k}"))
         aggs.append(F.min(f"_dd_{k}").alias(f"distinct_days_span_{k}"))

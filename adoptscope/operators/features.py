@@ -83,6 +83,17 @@ def feature_names(levels: Sequence[str]) -> list[str]:
             "intersession_mu", "n_visits"]
 
 
+def account_columns(users: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """The features that come from ``users`` alone: mailing flags, invited flag, tenure, source flags."""
+    return users.select(
+        "user_id",
+        *[F.col(c) for c in MAILING_FLAGS],
+        invited_flag(F.col("invited_by_user_id")).alias("invited_by_user_id"),
+        tenure_days(F.col("creation_time"), F.col("last_session_creation_time")).alias("usage_tenure"),
+        *[level_flag(F.col("creation_source"), lv).alias(one_hot_name("creation_source", lv))
+          for lv in levels])
+
+
 def user_features(users: DataFrame, engagement: DataFrame,
                   levels: Sequence[str] | None = None) -> DataFrame:
     """The eleven-feature table, one row per account (unordered; sort at the output).
@@ -92,12 +103,6 @@ def user_features(users: DataFrame, engagement: DataFrame,
     """
     if levels is None:
         levels = category_levels(users, "creation_source")
-    base = users.select(
-        "user_id",
-        *[F.col(c) for c in MAILING_FLAGS],
-        invited_flag(F.col("invited_by_user_id")).alias("invited_by_user_id"),
-        tenure_days(F.col("creation_time"), F.col("last_session_creation_time")).alias("usage_tenure"),
-        *[level_flag(F.col("creation_source"), lv).alias(one_hot_name("creation_source", lv))
-          for lv in levels])
+    base = account_columns(users, levels)
     joined = fill_missing(base.join(join_visit_aggregates(engagement), "user_id", "left"))
     return apply_gap_sentinel(joined).select("user_id", *feature_names(levels))

@@ -7,16 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adoptscope.operators.adoption import GAP_SUM, SEGMENTS, score_adopted
-from adoptscope.operators.features import user_features
+from adoptscope.operators.adoption import GAP_SUM, SEGMENTS, segment_of, user_rule_summary
+from adoptscope.operators.features import account_columns, category_levels, feature_names
+from adoptscope.operators.visits import GAP_SENTINEL_HOURS
 
 
 def cohort_features(users: DataFrame, engagement: DataFrame, min_visits: int = 3,
                     max_days: int = 7, rule: str = GAP_SUM,
                     levels: Sequence[str] | None = None) -> DataFrame:
-    """Features, ``adopted`` and ``user_segment`` of every scored account that is in ``users``."""
-    scored = score_adopted(engagement, min_visits, max_days, rule)
-    return user_features(users, engagement, levels).join(scored, "user_id", "inner")
+    """Features, ``adopted`` and ``user_segment`` of every scored account that is in ``users``.
+
+    Equal to ``user_features`` joined with ``score_adopted``, but the visit log
+    is scanned and shuffled once: the per-(account, day) summary behind the
+    cohort rule also carries each day's row count and first and last hour,
+    which give ``n_visits`` and ``intersession_mu``.
+    """
+    if levels is None:
+        levels = category_levels(users, "creation_source")
+    summary = user_rule_summary(engagement, [min_visits])
+    span = (F.col("last_hour") - F.col("first_hour")).cast("double")
+    visit_part = summary.select(
+        "user_id", "n_visits",
+        F.when(F.col("n_visits") <= 1, F.lit(GAP_SENTINEL_HOURS))
+        .otherwise(span / F.col("all_rows")).alias("intersession_mu"),
+        segment_of(rule, min_visits, max_days).alias("user_segment"))
+    joined = account_columns(users, levels).join(visit_part, "user_id", "inner")
+    return joined.select("user_id", *feature_names(levels),
+                         (F.col("user_segment") == "adopted").alias("adopted"), "user_segment")
 
 
 def segment_engagement(users: DataFrame, engagement: DataFrame, min_visits: int = 3,
