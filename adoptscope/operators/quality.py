@@ -77,22 +77,34 @@ def engagement_quality_report(engagement_ordered: DataFrame, users: DataFrame,
                               block_rows: int = 1 << 20) -> DataFrame:
     """One row per check on the visit log with the number of rows failing it.
 
-    ``engagement_ordered`` carries the stored position (``file_path``,
-    ``row_index``). ``out_of_order`` is a running maximum in file order,
-    computed as a parallel prefix: per-block maxima, a prefix over the (few)
-    blocks, then a running maximum inside each block of at most ``block_rows``.
+    Two passes over the log. The first groups equal rows (a map-side combined
+    aggregate on all three columns); the counts of nulls, repeats, orphans and
+    distinct accounts all come from that grouped table, whose exchange Spark
+    reuses for every check. The second computes ``out_of_order``, a running
+    maximum in file order (``file_path``, ``row_index``), as a parallel prefix:
+    per-block maxima, a prefix over the (few) blocks, then a running maximum
+    inside each block of at most ``block_rows`` rows.
     """
     e = engagement_ordered
+    copies = e.groupBy("time_stamp", "user_id", "visited").agg(F.count(F.lit(1)).alias("c"))
+
+    def total(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("c"))), F.lit(0)).cast("long")
+
+    basic = copies.agg(
+        total(F.lit(True)).alias("rows"),
+        total(F.col("user_id").isNull()).alias("null_user_id"),
+        total(F.col("visited").isNull()).alias("null_visited"),
+        total(F.col("visited").isNotNull() & (F.col("visited") != 1)).alias("visited_not_one"),
+        F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("long").alias("repeated_rows"))
+    per_user = (copies.where(F.col("user_id").isNotNull()).groupBy("user_id")
+                .agg(F.sum("c").alias("c")))
     known = users.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    orphans = (e.where(F.col("user_id").isNotNull()).join(known, "user_id", "left_anti")
-               .agg(F.count(F.lit(1)).cast("long").alias("orphan_rows")))
-    repeats = (e.groupBy("time_stamp", "user_id", "visited").agg(F.count(F.lit(1)).alias("c"))
-               .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("long").alias("repeated_rows"),
-                    F.count(F.col("user_id")).cast("long").alias("_distinct_keys")))
-    distinct_users = (e.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-                      .agg(F.count(F.lit(1)).cast("long").alias("distinct_users")))
-
-    blocked = (e.withColumn("_block", F.floor(F.col("row_index") / block_rows).cast("long")))
+    by_user = per_user.agg(F.count(F.lit(1)).cast("long").alias("distinct_users"))
+    orphans = (per_user.join(known, "user_id", "left_anti")
+               .agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("orphan_rows")))
+
+    blocked = e.withColumn("_block", F.floor(F.col("row_index") / block_rows).cast("long"))
     block_max = blocked.groupBy("file_path", "_block").agg(F.max("time_stamp").alias("_bmax"))
     order = Window.orderBy("file_path", "_block")
     before = block_max.withColumn(
@@ -103,11 +115,6 @@ def engagement_quality_report(engagement_ordered: DataFrame, users: DataFrame,
                .withColumn("_prior", F.greatest(F.max("time_stamp").over(in_block), F.col("_before"))))
     late = running.agg(_count(F.col("time_stamp") < F.col("_prior")).alias("out_of_order"))
 
-    basic = e.agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
-        _count(F.col("user_id").isNull()).alias("null_user_id"),
-        _count(F.col("visited").isNull()).alias("null_visited"),
-        _count(F.col("visited").isNotNull() & (F.col("visited") != 1)).alias("visited_not_one"))
-    wide = _single_rows(basic, orphans, repeats.drop("_distinct_keys"), late, distinct_users)
+    wide = _single_rows(basic, orphans, late, by_user)
     return _to_long(wide, ["rows", "null_user_id", "null_visited", "visited_not_one", "orphan_rows",
                            "repeated_rows", "out_of_order", "distinct_users"])
