@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptscope.modeling import evaluation, forest, search, study
-from adoptscope.operators import adoption, features, profile, quality, segments, visits
+from adoptscope.operators import adoption, features, profile, quality, segments, trends, visits
 from adoptscope.session import new_work_dir, use_utc
 from adoptscope.streaming import visits as streaming
 from adoptscope.sources import csv_io, ingest, landing, tables
@@ -544,3 +544,23 @@ def full_adoption_study(spark: SparkSession, tables_dir: str) -> DataFrame:
         out = out.unionByName(s)
     out.write.mode("overwrite").parquet(f"{folder}/summary")
     return spark.read.parquet(f"{folder}/summary")
+
+
+# ---- trends -----------------------------------------------------------------------------
+
+def adoption_by_signup_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort sizes and adoption rate per sign-up month, accounts that never visited as low."""
+    u, e = _inputs(spark, tables_dir, "users", "engagement")
+    return trends.adoption_by_signup_month(u, adoption.score_adopted(e))
+
+
+def org_adoption_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort sizes and adoption share per workspace."""
+    u, e = _inputs(spark, tables_dir, "users", "engagement")
+    return trends.org_adoption_share(u, adoption.score_adopted(e))
+
+
+def weekly_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct active accounts, visits and rows per week."""
+    (e,) = _inputs(spark, tables_dir, "engagement")
+    return trends.weekly_active_accounts(e)
