@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoptscope.functions.times import SECONDS_PER_HOUR, hour_floor, utc_day
-from adoptscope.operators.visits import bucket_gaps, session_gaps_daily, visit_counts
+from adoptscope.operators.visits import bucket_gaps, session_gaps_daily, time_ranks, visit_counts
 
 GAP_SUM = "gap_sum"
 DISTINCT_DAYS = "distinct_days"
@@ -216,30 +216,21 @@ def rolling_gap_sum(engagement: DataFrame, min_visits: int = 3) -> DataFrame:
     """Per visit row (as in ``session_gaps_daily``): the sum of its gap and the previous k - 1.
 
     For the i-th row of an account that is d[i] - d[max(i - k, 1)], null for i < k.
-    The row number i is the rows of earlier days plus the rank within the day,
-    and d[i - k] is read from the account's last k active days.
+    The row number i is the rows of earlier days plus the rank within the day
+    (``time_ranks``), and d[i - k] is read from the account's last k active days.
     """
     k = min_visits
     rows = (engagement.where(F.col("user_id").isNotNull() & F.col("visited").isNotNull())
             .withColumn("day", utc_day(F.col("time_stamp"))))
-    w = Window.partitionBy("user_id").orderBy("day")
-    per_day = (rows.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_prev_day", F.lag("day").over(w))
-               .withColumn("_cum", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("_recent", F.collect_list(F.struct(F.col("day").alias("day"),
-                                                              F.col("_cum").alias("cum")))
-                           .over(w.rowsBetween(-k, -1))))
-    in_day = Window.partitionBy("user_id", "day").orderBy("time_stamp")
-    j = F.row_number().over(in_day)
-    joined = rows.join(per_day, ["user_id", "day"]).withColumn("_j", j)
+    ranked = time_ranks(rows, "day", history=k)
     offset = F.col("_cum") - F.col("_n")
     i = offset + F.col("_j")
     target = F.greatest(i - k, F.lit(1))
     start_day = F.when(target > offset, F.col("day")).otherwise(
         _day_of_index(F.col("_recent"), target))
-    gap = F.when((F.col("_j") == 1) & F.col("_prev_day").isNotNull(),
-                 F.datediff(F.col("day"), F.col("_prev_day")).cast("double")).otherwise(F.lit(0.0))
-    return joined.select(
+    gap = F.when((F.col("_j") == 1) & F.col("_prev").isNotNull(),
+                 F.datediff(F.col("day"), F.col("_prev")).cast("double")).otherwise(F.lit(0.0))
+    return ranked.select(
         "user_id", "time_stamp", "day", gap.alias("gap_days"),
         F.when(i >= k, F.datediff(F.col("day"), start_day).cast("double")).alias("window_sum"))
 

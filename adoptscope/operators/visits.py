@@ -2,9 +2,9 @@
 
 Skew: one account can hold a large share of the log, so nothing here windows
 all of an account's rows in one partition. Per-account figures are plain
-aggregates (combined map-side); per-row gaps are computed in (account, hour) or
-(account, day) partitions, with the previous active bucket taken from a
-per-bucket summary that is small per account.
+aggregates (combined map-side); per-row gaps rank rows within (account, hour)
+or (account, day) buckets from per-time counts (``time_ranks``), and take the
+previous active bucket from a per-bucket summary that is small per account.
 """
 
 from __future__ import annotations
@@ -27,24 +27,53 @@ def truncate_day(engagement: DataFrame) -> DataFrame:
     return engagement.withColumn("day", utc_day(F.col("time_stamp")))
 
 
+def time_ranks(rows: DataFrame, bucket: str, history: int = 0) -> DataFrame:
+    """Each row's rank within its (account, bucket) in time order, and its bucket's neighbours.
+
+    Adds ``_j`` (1-based rank in the bucket; equal times are ranked in an
+    arbitrary order), ``_prev`` (the account's previous active bucket), ``_n``
+    (rows in the bucket) and ``_cum`` (the account's rows up to and including
+    the bucket); with ``history`` > 0 also ``_recent``, the (bucket, cum) pairs of
+    the ``history`` previous buckets.
+
+    Nothing sorts an account's raw rows in one partition: rows are counted per
+    (account, time) map-side, offsets within a bucket are running sums over
+    distinct times (at most one row per second of the bucket), offsets between
+    buckets over one row per active bucket, and the raw rows are shuffled once,
+    by (account, bucket, time), so a busy account spreads over many tasks.
+    """
+    per_time = rows.groupBy("user_id", bucket, "time_stamp").agg(F.count(F.lit(1)).alias("_c"))
+    in_bucket = Window.partitionBy("user_id", bucket).orderBy("time_stamp")
+    per_time = per_time.withColumn(
+        "_before", F.coalesce(F.sum("_c").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0)))
+    w = Window.partitionBy("user_id").orderBy(bucket)
+    buckets = (per_time.groupBy("user_id", bucket).agg(F.sum("_c").alias("_n"))
+               .withColumn("_prev", F.lag(bucket).over(w))
+               .withColumn("_cum", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    if history > 0:
+        buckets = buckets.withColumn(
+            "_recent", F.collect_list(F.struct(F.col(bucket).alias("day"), F.col("_cum").alias("cum")))
+            .over(w.rowsBetween(-history, -1)))
+    times = per_time.join(buckets, ["user_id", bucket]).drop("_c")
+    ties = Window.partitionBy("user_id", bucket, "time_stamp").orderBy("time_stamp")
+    return (rows.join(times, ["user_id", bucket, "time_stamp"])
+            .withColumn("_j", F.col("_before") + F.row_number().over(ties)).drop("_before"))
+
+
 def bucket_gaps(rows: DataFrame, bucket: str, bucket_diff) -> DataFrame:
     """Gap from each row's bucket to the previous row's bucket, per account, in time order.
 
     The first row of each (account, bucket) carries the gap from the account's
     previous active bucket; later rows of the same bucket get 0, as do an
     account's first row. Equals ``bucket - lag(bucket)`` over the account's rows
-    sorted by time, without sorting an account's rows in one partition.
+    sorted by time (see ``time_ranks`` for how it avoids that sort).
     """
-    previous = (rows.select("user_id", bucket).distinct()
-                .withColumn("_prev", F.lag(bucket).over(
-                    Window.partitionBy("user_id").orderBy(bucket))))
-    in_bucket = Window.partitionBy("user_id", bucket).orderBy("time_stamp")
-    first = F.row_number().over(in_bucket) == 1
-    return (rows.join(previous, ["user_id", bucket])
-            .withColumn("_gap", F.when(first & F.col("_prev").isNotNull(),
-                                       bucket_diff(F.col(bucket), F.col("_prev")))
-                        .otherwise(F.lit(0.0)))
-            .drop("_prev"))
+    ranked = time_ranks(rows, bucket)
+    return (ranked.withColumn("_gap", F.when((F.col("_j") == 1) & F.col("_prev").isNotNull(),
+                                             bucket_diff(F.col(bucket), F.col("_prev")))
+                              .otherwise(F.lit(0.0)))
+            .drop("_prev", "_n", "_cum", "_j"))
 
 
 def _hours_between(later: Column, earlier: Column) -> Column:
