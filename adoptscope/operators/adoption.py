@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adoptscope.functions.times import SECONDS_PER_HOUR, hour_floor, utc_day
-from adoptscope.operators.visits import bucket_gaps, session_gaps_daily, time_ranks, visit_counts
+from adoptscope.operators.visits import time_ranks, visit_counts
 
 GAP_SUM = "gap_sum"
 DISTINCT_DAYS = "distinct_days"
@@ -282,6 +282,5 @@ __all__ = [
     "segment_of", "score_adopted", "score_adopted_with_inactive", "cohort_counts",
     "qualifying_users", "qualifying_visits", "adoption_flag", "any_window_hit",
     "split_by_adoption", "low_activity_users", "tag_segment", "visits_with_adoption",
-    "daily_distinct_visits", "rolling_gap_sum", "adoption_rule_sweep", "session_gaps_daily",
-    "bucket_gaps",
+    "daily_distinct_visits", "rolling_gap_sum", "adoption_rule_sweep",
 ]
