@@ -49,3 +49,22 @@ def weekly_active_accounts(engagement: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("active_accounts"),
         F.sum("_visits").cast("long").alias("visits"),
         F.sum("_rows").cast("long").alias("rows"))
+
+
+def inviter_adoption_lift(users: DataFrame, scored: DataFrame) -> DataFrame:
+    """Adoption of invited accounts, by the cohort of the account that invited them.
+
+    Invitees are accounts whose inviter (non-null, non-zero) is itself in
+    ``users``; both sides take their cohort from ``scored``, accounts that never
+    visited counting as low. One row per inviter cohort with invitees.
+    """
+    cohorts = _with_segment(users, scored)
+    inviters = cohorts.select(F.col("user_id").alias("inviter_id"),
+                              F.col("user_segment").alias("inviter_segment"))
+    invitees = (users.where(F.col("invited_by_user_id").isNotNull() & (F.col("invited_by_user_id") != 0))
+                .select("user_id", F.col("invited_by_user_id").alias("inviter_id"))
+                .join(cohorts, "user_id")
+                .join(inviters, "inviter_id"))
+    return (invitees.groupBy("inviter_segment").agg(*_segment_counts(F.col("user_segment")))
+            .withColumnRenamed("accounts", "invitees")
+            .withColumn("adoption_rate", F.col("adopted") / F.col("invitees")))

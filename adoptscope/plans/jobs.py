@@ -564,3 +564,9 @@ def weekly_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct active accounts, visits and rows per week."""
     (e,) = _inputs(spark, tables_dir, "engagement")
     return trends.weekly_active_accounts(e)
+
+
+def inviter_adoption_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adoption of invited accounts by their inviter's cohort."""
+    u, e = _inputs(spark, tables_dir, "users", "engagement")
+    return trends.inviter_adoption_lift(u, adoption.score_adopted(e))
