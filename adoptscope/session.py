@@ -21,11 +21,13 @@ def shared_dir(spark: SparkSession) -> str:
     on a cluster a machine-local folder would be lost with its executor.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        try:
-            base = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            base = None
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        current = None
+    if base and not current:
+        spark.sparkContext.setCheckpointDir(base)
+    base = base or current
     if not base:
         master = spark.conf.get("spark.master", "")
         if not master.startswith("local"):
