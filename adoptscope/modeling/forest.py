@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from adoptscope.modeling.evaluation import weight_expression
 
 MLLIB_MAX_DEPTH = 30
+# Small training sets stay in one task per fit.
+ROWS_PER_PARTITION = 200_000
 DEFAULT_SEED = 20160214
 
 
@@ -87,6 +89,30 @@ def binary_label(df: DataFrame) -> DataFrame:
     return df.withColumn("label", F.col("label").cast("double").alias("label", metadata=meta))
 
 
+def in_fixed_order(training: DataFrame) -> DataFrame:
+    """The rows in partitions that depend on the rows alone.
+
+    MLlib samples rows partition by partition, so without this a fit would change with the
+    session's shuffle settings.
+    """
+    parts = max(1, math.ceil(training.count() / ROWS_PER_PARTITION))
+    return training.repartition(parts, "user_id").sortWithinPartitions("user_id")
+
+
+def first_trees(model: RandomForestClassificationModel, n_trees: int, probability: str):
+    """The forest of the model's first trees, as a JVM model that writes to column ``probability``."""
+    jvm_model, gateway = model._java_obj, SparkSession.active().sparkContext._gateway
+    kinds = gateway.jvm.org.apache.spark.ml.classification
+    trees = gateway.new_array(kinds.DecisionTreeClassificationModel, n_trees)
+    for i, tree in enumerate(jvm_model.trees()[:n_trees]):
+        trees[i] = tree
+    forest = kinds.RandomForestClassificationModel(
+        f"{model.uid}_{n_trees}", trees, jvm_model.numFeatures(), jvm_model.numClasses())
+    forest.setFeaturesCol("features").setProbabilityCol(probability)
+    forest.setPredictionCol("").setRawPredictionCol("")
+    return forest
+
+
 def fit_pipeline(training: DataFrame, feature_columns: Sequence[str], settings: ForestSettings,
                  seed: int = DEFAULT_SEED) -> PipelineModel:
     """Assemble the features and fit a class-weighted forest on ``training`` (user_id, label, ...)."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,6 @@ class SearchSpec:
     min_visits: int = 3
     max_days: int = 7
     rule: str = GAP_SUM
-    extra: dict = field(default_factory=dict, compare=False)
 
     def key(self, inputs: str) -> str:
         payload = json.dumps([inputs, list(self.segments), list(self.drop), self.n_candidates,
@@ -92,7 +91,7 @@ def stored_search(spark: SparkSession, tables_dir: str, spec: SearchSpec) -> Dat
                                          spec.seed)
         scores = search.cross_validate(spark, data.training, data.features, cands, spec.n_folds,
                                        spec.seed)
-        search.candidates_frame(spark, cands).write.mode("overwrite").parquet(f"{path}/candidates")
+        search.draw_candidates(tables.param_space(spark, tables_dir), spec.n_candidates, spec.seed).write.mode("overwrite").parquet(f"{path}/candidates")
         scores.write.mode("overwrite").parquet(f"{path}/scores")
     return spark.read.parquet(f"{path}/scores")
 
@@ -137,7 +136,7 @@ def best_model_refit(spark: SparkSession, tables_dir: str, spec: SearchSpec) ->
     settings = settings_of(best)
     users, engagement = tables.users(spark, tables_dir), tables.engagement(spark, tables_dir)
     data = study_data(users, engagement, spec)
-    training = data.training.cache()
+    training = forest.in_fixed_order(data.training).cache()
     try:
         n_rows = training.count()
         model = forest.fit_pipeline(training, data.features, settings, spec.seed + best["candidate"])

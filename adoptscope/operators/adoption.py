@@ -150,11 +150,29 @@ def qualifying_users(engagement: DataFrame, min_visits: int = 3) -> DataFrame:
     return visit_counts(engagement).where(F.col("n_visits") >= min_visits)
 
 
+def join_accounts(engagement: DataFrame, accounts: DataFrame, how: str) -> DataFrame:
+    """Visit rows with what ``accounts`` (one row each) tells of them, "inner" or "left".
+
+    Accounts with over a thousandth of all rows are at most a thousand. Their rows are
+    joined in place, so that no task gets all visits of a very active account; rows
+    without an account are not joined at all.
+    """
+    busy_rows = engagement.count() / 1000
+    busy = (engagement.groupBy("user_id").count().where(F.col("user_id").isNotNull() & (F.col("count") > busy_rows))
+            .select("user_id"))
+    known = F.broadcast(busy.join(accounts, "user_id", how))
+    found = (engagement.join(known, "user_id").unionByName(
+        engagement.where(F.col("user_id").isNotNull()).join(F.broadcast(busy), "user_id", "left_anti")
+        .join(accounts, "user_id", how)))
+    if how == "left":
+        found = found.unionByName(engagement.where(F.col("user_id").isNull()), allowMissingColumns=True)
+    return found
+
+
 def qualifying_visits(engagement: DataFrame, min_visits: int = 3) -> DataFrame:
-    """Visit rows of qualifying accounts with a non-null ``visited`` (a semi-join: no row repeats)."""
+    """Visit rows of qualifying accounts with a non-null ``visited``."""
     keys = qualifying_users(engagement, min_visits).select("user_id")
-    return (engagement.where(F.col("visited").isNotNull())
-            .join(keys, "user_id", "left_semi")
+    return (join_accounts(engagement.where(F.col("visited").isNotNull()), keys, "inner")
             .select("time_stamp", "user_id", "visited"))
 
 
@@ -200,7 +218,7 @@ def tag_segment(engagement: DataFrame, min_visits: int = 3, max_days: int = 7) -
 def visits_with_adoption(engagement: DataFrame, min_visits: int = 3, max_days: int = 7) -> DataFrame:
     """Every visit row with its account's ``adopted`` flag, false when not scored."""
     flags = adoption_flag(engagement, min_visits, max_days)
-    return (engagement.join(flags, "user_id", "left")
+    return (join_accounts(engagement, flags, "left")
             .select("time_stamp", "user_id", "visited",
                     F.coalesce(F.col("adopted"), F.lit(False)).alias("adopted")))
 

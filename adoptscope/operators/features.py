@@ -25,9 +25,6 @@ KNOWN_SOURCES = ("GUEST_INVITE", "ORG_INVITE", "PERSONAL_PROJECTS", "SIGNUP", "S
 MAILING_FLAGS = ("opted_in_to_mailing_list", "enabled_for_marketing_drip")
 ENGINEERED = ("n_visits", "intersession_mu", "usage_tenure")
 
-# A categorical column with more levels than this is not a category; refuse to widen the table.
-MAX_LEVELS = 1000
-
 
 def parse_user_times(users: DataFrame) -> DataFrame:
     """Sign-up text and last-session Unix seconds as UTC timestamps (null when absent or invalid)."""
@@ -52,13 +49,9 @@ def binarize_invited(users: DataFrame, column: str = "invited_by_user_id") -> Da
     return users.withColumn(column, invited_flag(F.col(column)))
 
 
-def category_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Sorted distinct non-null values of ``column``; a small aggregate, size-checked."""
-    rows = (df.where(F.col(column).isNotNull()).select(column).distinct()
-            .limit(max_levels + 1).collect())
-    if len(rows) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels; pass the levels explicitly")
-    return sorted(r[0] for r in rows)
+def category_levels(df: DataFrame, column: str) -> list[str]:
+    """Sorted distinct non-null values of ``column``: the names of the output's columns."""
+    return sorted(r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().collect())
 
 
 def one_hot(df: DataFrame, column: str, levels: Sequence[str]) -> DataFrame:

@@ -366,10 +366,7 @@ def export_csv_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- the adoption model -------------------------------------------------------------------
 
-# The runnable search jobs sample this many candidates so that a study finishes in
-# minutes on one machine; the library's searches default to 1000 (SearchSpec).
-JOB_SEARCH_CANDIDATES = 16
-JOB_SPEC = study.SearchSpec(n_candidates=JOB_SEARCH_CANDIDATES)
+JOB_SPEC = study.SearchSpec()
 ABLATED = ("n_visits", "intersession_mu", "usage_tenure")
 
 
@@ -416,22 +413,23 @@ def top_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_search_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default 1000 seeded draws from the stored search space."""
     (space,) = _inputs(spark, tables_dir, "param_space")
-    return search.candidates_frame(spark, search.sample_candidates(space, 1000, forest.DEFAULT_SEED))
+    return search.draw_candidates(space)
 
 
 def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The study's best setting fitted on all training rows, scoring its own rows."""
+    """The study's best setting fitted on all training rows and saved, scoring its own rows."""
     data = _training(spark, tables_dir)
-    training = data.training.cache()
+    training = forest.in_fixed_order(data.training).cache()
+    path = new_work_dir(spark, "forest_fit")
     try:
         model = forest.fit_pipeline(training, data.features, forest.ForestSettings(),
                                     forest.DEFAULT_SEED)
         out = forest.scored(model, training).select("user_id", "label", "probability", "prediction")
-        path = new_work_dir(spark, "forest_fit")
-        out.write.mode("overwrite").parquet(path)
+        out.write.parquet(f"{path}/scores")
+        forest.save_model(spark, model, f"{path}/model", data.features, data.levels, forest.ForestSettings())
     finally:
         training.unpersist()
-    return spark.read.parquet(path)
+    return spark.read.parquet(f"{path}/scores")
 
 
 def random_search_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -464,7 +462,7 @@ def feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     runs = []
     for name, drop in (("all", ()), ("without_engineered", ABLATED)):
-        spec = study.SearchSpec(n_candidates=JOB_SEARCH_CANDIDATES, drop=drop)
+        spec = study.SearchSpec(drop=drop)
         summary = evaluation.cv_score_summary(study.stored_search(spark, tables_dir, spec))
         runs.append(summary.select(F.lit(name).alias("feature_set"), "candidate", "mean_score",
                                    "std_score"))
@@ -474,7 +472,7 @@ def feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cohort_subset_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The search on the adopted and sporadic cohorts only."""
     use_utc(spark)
-    spec = study.SearchSpec(n_candidates=JOB_SEARCH_CANDIDATES, segments=("adopted", "sporadic"))
+    spec = study.SearchSpec(segments=("adopted", "sporadic"))
     top = evaluation.top_models(evaluation.cv_score_summary(study.stored_search(spark, tables_dir, spec)))
     n_rows = _training(spark, tables_dir, spec).training.count()
     return top.withColumn("n_rows", F.lit(n_rows).cast("long"))
@@ -528,9 +526,8 @@ def full_adoption_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     profile.cohort_profile(seg, features.feature_names(levels)).write.mode("overwrite").parquet(
         f"{folder}/cohort_profile")
     runs = (("all_features", JOB_SPEC),
-            ("without_engineered", study.SearchSpec(n_candidates=JOB_SEARCH_CANDIDATES, drop=ABLATED)),
-            ("adopted_and_sporadic", study.SearchSpec(n_candidates=JOB_SEARCH_CANDIDATES,
-                                                      segments=("adopted", "sporadic"))))
+            ("without_engineered", study.SearchSpec(drop=ABLATED)),
+            ("adopted_and_sporadic", study.SearchSpec(segments=("adopted", "sporadic"))))
     summaries = []
     for name, spec in runs:
         study.search_report(spark, tables_dir, spec, f"{folder}/{name}")

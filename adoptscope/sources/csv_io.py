@@ -94,15 +94,16 @@ def list_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
 def read_csv_table(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
     """Read headed CSV files with ``schema``; headers must name its columns in order."""
     return (spark.read.schema(schema)
-            .options(header="true", enforceSchema="false", escape='"', quote='"',
+            .options(header="true", enforceSchema="false", escape='"', quote='"', multiLine="true",
                      timestampFormat=TIME_TEXT_FORMAT, mode="FAILFAST")
             .csv(paths))
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Every known table found in ``folder``, keyed by table name."""
+    """The tables found in ``folder``, keyed by table name; unknown ones are an error."""
     by_table: dict[str, list[str]] = {}
     for r in list_csv_tables(spark, folder).collect():
         by_table.setdefault(r["table_name"], []).append(r["file_name"])
-    return {t: read_csv_table(spark, sorted(p), TABLE_SCHEMAS[t])
-            for t, p in by_table.items() if t in TABLE_SCHEMAS}
+    if unknown := sorted(by_table.keys() - TABLE_SCHEMAS.keys()):
+        raise ValueError(f"{folder} holds CSV files of unknown tables: {', '.join(unknown)}")
+    return {t: read_csv_table(spark, sorted(p), TABLE_SCHEMAS[t]) for t, p in by_table.items()}

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from adoptscope.functions.times import parse_time_text
 
 # One CSV field: a quoted field with "" escapes, or plain text without commas or quotes.
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# Possessive quantifiers keep the matcher's stack flat, however long a field is.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 # A line prefixed with ',' is a sequence of ',<field>' items (the prefix keeps empty fields countable).
-_LINE = rf'\A(?:,(?:{_FIELD}))+\z'
+_LINE = rf'\A(?:,(?:{_FIELD}))++\z'
 _ITEM = rf',({_FIELD})'
 _INTEGER = r'\A-?[0-9]+\z'
 

@@ -70,3 +70,13 @@ def test_inactive_accounts_join_low(spark):
     got = {r["user_id"]: r["user_segment"]
            for r in adoption.score_adopted_with_inactive(u, e).collect()}
     assert got[5] == "low" and got[99] == "adopted" and len(got) == 11
+
+
+def test_busy_accounts_and_missing_ones_keep_every_visit(spark):
+    rows = [(fixtures.t(1 + i % 9), 1, 1) for i in range(3000)] + [(fixtures.t(1), 1000 + i, 1) for i in range(1500)] + [
+        (fixtures.t(2), None, 1), (fixtures.t(3), 1, None)]   # made up
+    log = spark.createDataFrame(rows, "time_stamp timestamp, user_id long, visited int")
+    flagged = adoption.visits_with_adoption(log)
+    assert flagged.count() == len(rows) and flagged.where("adopted").count() == 3001
+    assert flagged.where("user_id is null and not adopted").count() == 1
+    assert adoption.qualifying_visits(log).count() == 3000

@@ -5,6 +5,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from adoptscope.sources import csv_io, ingest, landing, tables
 
@@ -176,3 +177,10 @@ def test_csv_export_round_trip(spark, data_root, tmp_dir):
     for src, got in ((u, back["users"]), (e, back["engagement"])):
         assert got.count() == src.count()
         assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0
+
+
+def test_very_long_quoted_fields_are_parsed(spark):
+    name = 'a ""long"" name, ' * 10_000   # made up
+    lines = spark.createDataFrame([(f'1,"{name}",x',), (f'1,"{name}"y,x',)], "line string")
+    assert [r[0] for r in lines.select(landing.is_well_quoted(F.col("line"))).collect()] == [True, False]
+    assert lines.limit(1).select(landing.csv_fields(F.col("line"))).first()[0][1] == name.replace('""', '"')
