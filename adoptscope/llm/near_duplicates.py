@@ -2,10 +2,11 @@
 
 If two fingerprints differ in at most d of their bits, and the bits form a ring of m
 segments, then from some segment on, every chain of l consecutive segments differs in at
-most l * d / m bits. The first segments of that chain are equal, and of the next few at
-most one bit differs. So fingerprints that can be linked share a key made of the equal
-segments and one half of the next few; within a key, longer chains are checked before the
-full distance.
+most l * d / m bits. So the chain begins with equal segments, then has a stretch with at
+most one differing bit, and up to the end of the next stretch at most two. With both
+stretches halved, either the halves of the first are equal, or one of them and one of the
+second's. Fingerprints that can be linked therefore share a key of the equal segments and
+two halves; within a key, longer chains are checked before the full distance.
 """
 
 from __future__ import annotations
@@ -59,27 +60,28 @@ def rotated(values: np.ndarray, by: int) -> np.ndarray:
     return values >> np.uint64(by) | values << np.uint64(BITS - by) if by else values
 
 
-def chain_zones(distance: int) -> tuple[int, int]:
-    """Bits of a chain that must be equal, and bits up to which one may differ."""
+def key_masks(distance: int) -> list[int]:
+    """The bits of a chain that make its keys, for each choice of two halves."""
     if not 1 <= distance < SEGMENTS // 2:
         raise ValueError(f"the distance must be from 1 to {SEGMENTS // 2 - 1}")
-    width = BITS // SEGMENTS
-    return ((SEGMENTS - 1) // distance) * width, ((2 * SEGMENTS - 1) // distance) * width
+    equal, one, two = (min(BITS, (n * SEGMENTS - 1) // distance * (BITS // SEGMENTS)) for n in (1, 2, 3))
+    cuts = [equal, (equal + one) // 2, one, (one + two) // 2, two]
+    a, b, c, d = ((1 << high) - (1 << low) for low, high in pairwise(cuts))
+    return [(1 << equal) - 1 | first | second for first, second in ((a, b), (a, c), (a, d), (b, c), (b, d))]
 
 
 def ring_keys(distance: int):
-    """For each fingerprint, two keys for each segment that a chain can start at."""
-    equal, one = chain_zones(distance)
-    half = (one - equal) // 2
+    """The keys of each fingerprint, for every segment that a chain can start at."""
+    masks = key_masks(distance)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column(0).to_numpy().view(np.uint64)
             for segment in range(SEGMENTS):
                 turned = rotated(values, segment * BITS // SEGMENTS)
-                for part in range(2):
-                    mask = (1 << equal) - 1 | (1 << half) - 1 << equal + part * half
-                    key = (turned & np.uint64(mask)) << np.uint64(5) | np.uint64(2 * segment + part)
+                for i, mask in enumerate(masks):
+                    key = (turned & np.uint64(mask)) * np.uint64(0x9E3779B97F4A7C15)
+                    key = (key ^ key >> np.uint64(32)) << np.uint64(7) | np.uint64(len(masks) * segment + i)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(key.view(np.int64)), batch.column(0)], ["key", "fingerprint"])
     return keyed
@@ -122,7 +124,7 @@ def links_within_keys(distance: int):
             found.append(np.stack([values[pairs], values[pairs + step]], axis=1))
         for k in np.flatnonzero(sizes > SMALL_GROUP):
             group = values[bounds[k]:bounds[k + 1]]
-            segment = int(keys[bounds[k]] & np.uint64(31)) // 2
+            segment = int(keys[bounds[k]] & np.uint64(127)) // len(key_masks(distance))
             found.append(np.array([*linked(group, segment, distance)], np.uint64).reshape(-1, 2))
         pairs = np.concatenate(found)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, i].view(np.int64)) for i in (0, 1)],
