@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from adoptscope.session import new_work_dir
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers a thousand at a time: a batch is held several times over."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
@@ -31,6 +38,7 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     executors that did it.
     """
     spark = frame.sparkSession
+    use_small_batches(spark)
     path = new_work_dir(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
