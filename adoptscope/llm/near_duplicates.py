@@ -198,11 +198,13 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, distance: in
 
     All columns are kept. Of rows that repeat both doc_id and fingerprint, one stays.
     """
-    hashed = fingerprints(shingle_words)
-    printed = saved(docs.select("doc_id", hashed("text").alias("fingerprint")), "simhash")
+    own = saved(docs.withColumn("simhash of the text", fingerprints(shingle_words)("text"))
+                .withColumn("simhash row key", F.xxhash64("doc_id", "simhash of the text")), "simhash")
+    printed = own.select("doc_id", F.col("simhash of the text").alias("fingerprint"))
     kept = (group_fingerprints(printed, distance).select("component_id", "component_fingerprint").distinct()
-            .toDF("kept_id", "kept_fingerprint"))
-    own = docs.withColumn("simhash of the text", hashed("text"))
-    at = own["simhash of the text"]
-    return (own.join(kept, own["doc_id"].eqNullSafe(kept["kept_id"]) & (at == kept["kept_fingerprint"]), "left_semi")
-            .dropDuplicates(["doc_id", "simhash of the text"]).drop("simhash of the text"))
+            .toDF("kept_id", "kept_fingerprint").withColumn("kept_key", F.xxhash64("kept_id", "kept_fingerprint")))
+    # One key for the join and for dropping repeats, so that texts are shuffled once.
+    same = ((own["simhash row key"] == kept["kept_key"]) & own["doc_id"].eqNullSafe(kept["kept_id"])
+            & (own["simhash of the text"] == kept["kept_fingerprint"]))
+    helpers = ["simhash row key", "simhash of the text"]
+    return own.join(kept, same, "left_semi").dropDuplicates([*helpers, "doc_id"]).drop(*helpers)
