@@ -129,6 +129,21 @@ def score_adopted(engagement: DataFrame, min_visits: int = 3, max_days: int = 7,
     return _tag(summary.withColumn("user_segment", segment_of(rule, min_visits, max_days)))
 
 
+def adoption_dates(engagement: DataFrame, min_visits: int = 3, max_days: int = 7,
+                   rule: str = GAP_SUM) -> DataFrame:
+    """``adopted_on`` of each adopted account: the first day by whose end the rule calls it adopted."""
+    _check_rule(rule)
+    so_far = _active_first_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = day_spans(day_profile(engagement), [min_visits])
+    if rule == GAP_SUM:
+        hit = ((F.min(f"_gs_{min_visits}").over(so_far) <= max_days)
+               & (F.sum("visits").over(so_far) >= min_visits))
+    else:
+        hit = F.min(f"_dd_{min_visits}").over(so_far) < max_days
+    return (days.withColumn("_hit", hit).where("_hit")
+            .groupBy("user_id").agg(F.min("day").alias("adopted_on")))
+
+
 def score_adopted_with_inactive(users: DataFrame, engagement: DataFrame, min_visits: int = 3,
                                 max_days: int = 7, rule: str = GAP_SUM) -> DataFrame:
     """As ``score_adopted``, plus every account without visits in the low cohort."""
@@ -297,7 +312,7 @@ def adoption_rule_sweep(engagement: DataFrame,
 
 __all__ = [
     "GAP_SUM", "DISTINCT_DAYS", "RULES", "SEGMENTS", "day_profile", "user_rule_summary",
-    "segment_of", "score_adopted", "score_adopted_with_inactive", "cohort_counts",
+    "segment_of", "adoption_dates", "score_adopted", "score_adopted_with_inactive", "cohort_counts",
     "qualifying_users", "qualifying_visits", "adoption_flag", "any_window_hit",
     "split_by_adoption", "low_activity_users", "tag_segment", "visits_with_adoption",
     "daily_distinct_visits", "rolling_gap_sum", "adoption_rule_sweep",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adoptscope.functions.flags import invited_flag, level_flag, one_hot_name
@@ -99,3 +99,31 @@ def user_features(users: DataFrame, engagement: DataFrame,
     base = account_columns(users, levels)
     joined = fill_missing(base.join(join_visit_aggregates(engagement), "user_id", "left"))
     return apply_gap_sentinel(joined).select("user_id", *feature_names(levels))
+
+
+def coded_user_features(users: DataFrame, engagement: DataFrame,
+                        cat_columns: Sequence[str] = ("creation_source",)) -> DataFrame:
+    """``user_features`` with every column of ``cat_columns`` as one 0/1 column per value.
+
+    Flags stand where the coded column stood; columns that ``user_features`` lacks come
+    last. The sign-up source is always coded. An unknown column is an error.
+    """
+    if unknown := [c for c in cat_columns if c not in users.columns]:
+        raise ValueError(f"cannot code unknown columns {unknown}; available: {users.columns}")
+
+    def flags(column: str) -> list[Column]:
+        text = F.col(f"`{column}`").cast("string")
+        levels = category_levels(users.select(text.alias(column)), column)
+        return [level_flag(text, level).alias(one_hot_name(column, level)) for level in levels]
+    plain = {
+        **{c: F.col(c) for c in MAILING_FLAGS},
+        "invited_by_user_id": invited_flag(F.col("invited_by_user_id")).alias("invited_by_user_id"),
+        "usage_tenure": tenure_days(F.col("creation_time"), F.col("last_session_creation_time")).alias("usage_tenure"),
+        "creation_source": None}
+    coded = {*cat_columns, "creation_source"}
+    columns = []
+    for c in dict.fromkeys([*plain, *cat_columns]):
+        columns += flags(c) if c in coded else [plain[c]]
+    visits = join_visit_aggregates(engagement)
+    joined = apply_gap_sentinel(fill_missing(users.join(visits, "user_id", "left")))
+    return joined.select("user_id", *columns, "intersession_mu", "n_visits")

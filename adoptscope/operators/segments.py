@@ -45,6 +45,15 @@ def segment_engagement(users: DataFrame, engagement: DataFrame, min_visits: int
                           cohorts)
 
 
+def cohort_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Accounts of ``after`` whose cohort differs from that in ``before`` (null: they had none)."""
+    old = before.select("user_id", F.col("user_segment").alias("segment_before"))
+    new = after.select("user_id", F.col("user_segment").alias("segment_after"))
+    return (new.join(old, "user_id", "left")
+            .where(~F.col("segment_before").eqNullSafe(F.col("segment_after")))
+            .select("user_id", "segment_before", "segment_after"))
+
+
 def select_cohorts(segmented: DataFrame, cohorts: Sequence[str]) -> DataFrame:
     """Rows whose cohort is one of ``cohorts``; naming a cohort twice does not repeat rows."""
     return segmented.where(F.col("user_segment").isin(sorted(set(cohorts))))

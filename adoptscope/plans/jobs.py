@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptscope.modeling import evaluation, forest, search, study
-from adoptscope.operators import adoption, features, profile, quality, segments, trends, visits
+from adoptscope.operators import adoption, features, invitations, profile, quality, segments, trends, visits
 from adoptscope.session import new_work_dir, use_utc
 from adoptscope.streaming import visits as streaming
 from adoptscope.sources import csv_io, ingest, landing, tables
@@ -286,6 +286,13 @@ def reengagement_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.reengagement_list(feats, e, F.lit(as_of).cast("timestamp"))
 
 
+def coded_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table with the sign-up source and both mailing flags as 0/1 columns per value."""
+    u, e = _inputs(spark, tables_dir, "users", "engagement")
+    return features.coded_user_features(
+        u, e, ["creation_source", "opted_in_to_mailing_list", "enabled_for_marketing_drip"])
+
+
 # ---- data quality ---------------------------------------------------------------------
 
 def users_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,7 +345,22 @@ def append_landing_engagement(spark: SparkSession, tables_dir: str) -> DataFrame
     e, lf = _inputs(spark, tables_dir, "engagement", "landing_files")
     table_dir = new_work_dir(spark, "engagement_table")
     ingest.append_engagement(spark, table_dir, lf, base=e)
-    return ingest.append_engagement(spark, table_dir, lf)
+    return ingest.append_engagement(spark, table_dir, lf, base=e)
+
+
+def refresh_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take landed files into users and the log, and list the accounts whose cohort changed.
+
+    The merged accounts, landed visits, invalid lines and refreshed features with cohorts
+    are kept as tables of one folder.
+    """
+    u, e, lf = _inputs(spark, tables_dir, "users", "engagement", "landing_files")
+    folder = new_work_dir(spark, "refresh")
+    landing.quarantine_bad_lines(lf).write.parquet(f"{folder}/quarantine")
+    ingest.upsert_users(u, landing.landing_users_rows(lf)).write.parquet(f"{folder}/users")
+    log = ingest.append_engagement(spark, f"{folder}/landed_visits", lf, base=e)
+    segments.segment_engagement(spark.read.parquet(f"{folder}/users"), log).write.parquet(f"{folder}/cohorts")
+    return segments.cohort_changes(segments.segment_engagement(u, e), spark.read.parquet(f"{folder}/cohorts"))
 
 
 def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -567,3 +589,21 @@ def inviter_adoption_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adoption of invited accounts by their inviter's cohort."""
     u, e = _inputs(spark, tables_dir, "users", "engagement")
     return trends.inviter_adoption_lift(u, adoption.score_adopted(e))
+
+
+def signup_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each sign-up month's accounts that visit in each later month."""
+    u, e = _inputs(spark, tables_dir, "users", "engagement")
+    return trends.signup_retention(u, e)
+
+
+def time_to_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How soon accounts adopt after sign-up, per sign-up source."""
+    u, e = _inputs(spark, tables_dir, "users", "engagement")
+    return trends.time_to_adoption(u, e)
+
+
+def invitation_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, depth and adopters of each chain of invitations."""
+    u, e = _inputs(spark, tables_dir, "users", "engagement")
+    return invitations.invitation_trees(u, adoption.score_adopted(e))

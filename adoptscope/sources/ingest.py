@@ -72,42 +72,30 @@ def read_committed(spark: SparkSession, table_dir: str, schema: T.StructType) ->
     return data.where(F.col("batch").isin(batches)).drop("batch")
 
 
-def commit_batch(spark: SparkSession, table_dir: str, batch: str, rows: DataFrame,
-                 files: list[str]) -> None:
-    """Write one batch, then record it and the files it consumed in the ledger.
-
-    A batch that consumed no landing file (the seed) is recorded with a null file name.
-    """
-    rows.write.mode("overwrite").parquet(f"{table_dir}/data/batch={batch}")
-    entries = [(f, batch) for f in files] or [(None, batch)]
-    ledger = spark.createDataFrame(entries, LEDGER_SCHEMA)
-    ledger.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/_ledger/batch={batch}")
-
-
 def append_engagement(spark: SparkSession, table_dir: str, landing: DataFrame,
                       base: DataFrame | None = None) -> DataFrame:
-    """Append the valid visit rows of landing files not yet appended; return the table.
+    """Append the valid visit rows of landing files not yet appended; return the whole log.
 
-    ``base`` seeds an empty table (the existing log) as its first batch. A
-    landing file is recorded in the ledger even when none of its lines is
-    valid, so it is never read again.
+    ``base``, the log as it was before any landing file, is read where it lies; the table
+    folder holds landed rows only. A landing file is recorded in the ledger even when none
+    of its lines is valid, so it is never read again. The batch's rows are written first
+    and its ledger entry last, from one written list of pending files.
     """
     schema = T.StructType([T.StructField("time_stamp", T.TimestampType()),
                            T.StructField("user_id", T.LongType()),
                            T.StructField("visited", T.IntegerType())])
-    done = read_ledger(spark, table_dir)
-    if base is not None and done.limit(1).count() == 0:
-        commit_batch(spark, table_dir, "base", base.select(*schema.fieldNames()), [])
-        done = read_ledger(spark, table_dir)
-    pending = (L.csv_catalog(landing).where(F.col("table_name") == "engagement")
-               .join(done, "file_name", "left_anti").select("file_name"))
-    files = sorted(r[0] for r in pending.collect())
-    if files:
-        batch = uuid.uuid4().hex
-        rows = (L.landing_engagement_rows(landing.where(F.col("file_name").isin(files)))
-                .select(*schema.fieldNames()))
-        commit_batch(spark, table_dir, batch, rows, files)
-    return read_committed(spark, table_dir, schema)
+    batch = uuid.uuid4().hex
+    pending_dir = f"{table_dir}/_pending/batch={batch}"
+    (L.csv_catalog(landing).where(F.col("table_name") == "engagement")
+     .join(read_ledger(spark, table_dir), "file_name", "left_anti")
+     .select("file_name", F.lit(batch).alias("batch")).write.parquet(pending_dir))
+    pending = spark.read.schema(LEDGER_SCHEMA).parquet(pending_dir)
+    if not pending.isEmpty():
+        rows = L.landing_engagement_rows(landing.join(pending, "file_name", "left_semi"))
+        rows.select(*schema.fieldNames()).write.parquet(f"{table_dir}/data/batch={batch}")
+        pending.coalesce(1).write.parquet(f"{table_dir}/_ledger/commit={batch}")
+    landed = read_committed(spark, table_dir, schema)
+    return landed if base is None else base.select(*schema.fieldNames()).unionByName(landed)
 
 
 # ---- resumable ingest -----------------------------------------------------------------

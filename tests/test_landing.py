@@ -144,7 +144,7 @@ def test_append_adds_each_file_once(spark, data_root, tmp_dir):
     e, lf = tables.engagement(spark, d), tables.landing_files(spark, d)
     first = ingest.append_engagement(spark, f"{tmp_dir}/t", lf, base=e)
     n1 = first.count()
-    second = ingest.append_engagement(spark, f"{tmp_dir}/t", lf)
+    second = ingest.append_engagement(spark, f"{tmp_dir}/t", lf, base=e)
     assert n1 == second.count() == e.count() + landing.landing_engagement_rows(lf).count()
 
 
