@@ -19,11 +19,6 @@ def parse_time_text(text: Column) -> Column:
                   F.try_to_timestamp(text, F.lit(TIME_TEXT_FORMAT)))
 
 
-def is_time_text(text: Column) -> Column:
-    """True where ``text`` is a real calendar time in the accepted form."""
-    return parse_time_text(text).isNotNull()
-
-
 def format_time_text(ts: Column) -> Column:
     return F.date_format(ts, TIME_TEXT_FORMAT)
 
@@ -41,10 +36,6 @@ def hour_floor(ts: Column) -> Column:
     return F.date_trunc("hour", ts)
 
 
-def epoch_seconds(ts: Column) -> Column:
-    return F.unix_seconds(ts)
-
-
 def floor_div(numerator: Column, denominator: int) -> Column:
     """Integer division rounding towards minus infinity, on longs."""
     return ((numerator - F.pmod(numerator, F.lit(denominator))) / F.lit(denominator)).cast("long")

@@ -17,6 +17,8 @@ from adoptscope.functions.metrics import (accuracy_from_counts, confusion_sums,
                                           precision_from_counts, recall_from_counts)
 
 THRESHOLDS = tuple(range(2, 10))
+SCORINGS = ("f1", "precision", "recall", "accuracy", "roc_auc")
+PROBABILITY_BANDS = 1000
 TOP_K = 5
 
 
@@ -84,22 +86,54 @@ def threshold_scores(training_with_folds: DataFrame, feature: str = "n_visits",
                                    "n", "tp", "fp", "fn", "tn"))
 
 
+def probability_scores(scored: DataFrame, by: str) -> DataFrame:
+    """Confusion counts and ``roc_auc`` of the probabilities ``p``, for each value of ``by``.
+
+    ``roc_auc`` is the share of pairs of one label-1 and one label-0 row in which the
+    label-1 row has the higher probability, ties counting half; null with a single label.
+    Rows are counted per probability and ordered within narrow bands of it, so that no task
+    sorts them all.
+    """
+    in_band = Window.partitionBy(by, "band").orderBy("p")
+    in_all = Window.partitionBy(by).orderBy("band")
+    bands = (scored.groupBy(by, F.floor(F.col("p") * PROBABILITY_BANDS).alias("band"), "p")
+             .agg(F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") != 1).alias("zeros"))
+             .withColumn("ordered", F.col("ones") * (F.sum("zeros").over(in_band) - F.col("zeros") / 2))
+             .groupBy(by, "band")
+             .agg(F.sum("ordered").alias("ordered"), F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"),
+                  F.sum(F.when(F.col("p") > 0.5, F.col("ones")).otherwise(0)).alias("tp"),
+                  F.sum(F.when(F.col("p") > 0.5, F.col("zeros")).otherwise(0)).alias("fp"))
+             .withColumn("ordered", F.col("ordered") + F.col("ones") * (F.sum("zeros").over(in_all) - F.col("zeros"))))
+    ones, zeros, tp, fp = (F.sum(c) for c in ("ones", "zeros", "tp", "fp"))
+    return bands.groupBy(by).agg(
+        (ones + zeros).alias("n"), tp.alias("tp"), fp.alias("fp"), (ones - tp).alias("fn"), (zeros - fp).alias("tn"),
+        F.try_divide(F.sum("ordered"), ones.cast("double") * zeros).alias("roc_auc"))
+
+
+def score(scoring: str) -> Column:
+    """One of ``SCORINGS`` from a row of confusion counts."""
+    tp, fp, fn, tn, n = (F.col(c) for c in ("tp", "fp", "fn", "tn", "n"))
+    return {"f1": lambda: F.col("f1"), "precision": lambda: precision_from_counts(tp, fp),
+            "recall": lambda: recall_from_counts(tp, fn), "accuracy": lambda: accuracy_from_counts(tp, tn, n),
+            "roc_auc": lambda: F.col("roc_auc")}[scoring]()
+
+
 def threshold_metrics(scores: DataFrame) -> DataFrame:
     """Precision, recall and accuracy beside F1 for each candidate and fold."""
-    return scores.select(
-        "candidate", "fold",
-        precision_from_counts(F.col("tp"), F.col("fp")).alias("precision"),
-        recall_from_counts(F.col("tp"), F.col("fn")).alias("recall"),
-        accuracy_from_counts(F.col("tp"), F.col("tn"), F.col("n")).alias("accuracy"),
-        "f1")
+    return scores.select("candidate", "fold",
+                         *(score(s).alias(s) for s in ("precision", "recall", "accuracy", "f1")))
+
 
+def cv_score_summary(scores: DataFrame, scoring: str = "f1") -> DataFrame:
+    """Per candidate: folds scored, fold-size-weighted mean score and population std of fold scores.
 
-def cv_score_summary(scores: DataFrame) -> DataFrame:
-    """Per candidate: folds scored, fold-size-weighted mean F1 and population std of fold F1."""
-    return scores.groupBy("candidate").agg(
+    Folds without a score (``roc_auc`` of a single label) are left out.
+    """
+    rows = scores.select("candidate", "n", score(scoring).alias("score")).where("score is not null")
+    return rows.groupBy("candidate").agg(
         F.count(F.lit(1)).cast("int").alias("folds"),
-        (F.sum(F.col("f1") * F.col("n")) / F.sum("n")).alias("mean_score"),
-        F.stddev_pop("f1").alias("std_score"))
+        (F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("mean_score"),
+        F.stddev_pop("score").alias("std_score"))
 
 
 def top_models(summary: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -12,6 +12,7 @@ import hashlib
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +26,10 @@ from adoptscope.operators.adoption import GAP_SUM, SEGMENTS
 from adoptscope.session import shared_dir
 from adoptscope.sources import tables
 
-REPORT_METRIC = "f1"
-
 
 @dataclass(frozen=True)
 class SearchSpec:
-    """What a search is run on: cohorts, dropped features, candidates, folds and seed."""
+    """What a search is run on (cohorts, dropped features, candidates, folds, seed) and ranked by."""
     segments: tuple[str, ...] = SEGMENTS
     drop: tuple[str, ...] = ()
     n_candidates: int = 1000
@@ -39,10 +38,17 @@ class SearchSpec:
     min_visits: int = 3
     max_days: int = 7
     rule: str = GAP_SUM
+    scoring: str = "f1"
+
+    def __post_init__(self):
+        if self.scoring not in evaluation.SCORINGS:
+            raise ValueError(f"unknown scoring {self.scoring!r}; expected one of {evaluation.SCORINGS}")
 
     def key(self, inputs: str) -> str:
+        """Names the search; all scorings rank the same one."""
         payload = json.dumps([inputs, list(self.segments), list(self.drop), self.n_candidates,
-                              self.n_folds, self.seed, self.min_visits, self.max_days, self.rule])
+                              self.n_folds, self.seed, self.min_visits, self.max_days, self.rule,
+                              evaluation.SCORINGS])
         return hashlib.sha256(payload.encode()).hexdigest()[:24]
 
 
@@ -103,12 +109,19 @@ def stored_candidates(spark: SparkSession, tables_dir: str, spec: SearchSpec) ->
     return spark.read.parquet(f"{shared_dir(spark)}/adoptscope/search/{spec.key(inputs)}/candidates")
 
 
-def leaderboard(scores: DataFrame, candidates: DataFrame) -> DataFrame:
+def leaderboard(scores: DataFrame, candidates: DataFrame, scoring: str = "f1") -> DataFrame:
     """top_models with each candidate's settings."""
-    top = evaluation.top_models(evaluation.cv_score_summary(scores))
+    top = evaluation.top_models(evaluation.cv_score_summary(scores, scoring))
     return top.join(candidates, "candidate").orderBy("rank")
 
 
+def best_by_scoring(scores: DataFrame) -> DataFrame:
+    """The five best candidates under each of ``SCORINGS``."""
+    boards = [evaluation.top_models(evaluation.cv_score_summary(scores, s)).withColumn("scoring", F.lit(s))
+              for s in evaluation.SCORINGS]
+    return reduce(DataFrame.unionByName, boards).select("scoring", "rank", "candidate", "mean_score", "std_score")
+
+
 def settings_of(row) -> ForestSettings:
     return ForestSettings(row["max_depth"], row["n_estimators"], row["max_features"],
                           row["min_samples_split"], row["min_samples_leaf"], row["criterion"])
@@ -125,13 +138,13 @@ REFIT_SCHEMA = T.StructType([
 
 def model_path(spark: SparkSession, tables_dir: str, spec: SearchSpec) -> str:
     inputs = _fingerprint(spark, tables_dir.rstrip("/"), ("users", "engagement", "param_space"))
-    return f"{shared_dir(spark)}/adoptscope/models/{spec.key(inputs)}"
+    return f"{shared_dir(spark)}/adoptscope/models/{spec.key(inputs)}/{spec.scoring}"
 
 
 def best_model_refit(spark: SparkSession, tables_dir: str, spec: SearchSpec) -> DataFrame:
     """Refit the rank-1 setting on every training row and save it with features and levels."""
     scores = stored_search(spark, tables_dir, spec)
-    board = leaderboard(scores, stored_candidates(spark, tables_dir, spec))
+    board = leaderboard(scores, stored_candidates(spark, tables_dir, spec), spec.scoring)
     best = board.where(F.col("rank") == 1).first()
     settings = settings_of(best)
     users, engagement = tables.users(spark, tables_dir), tables.engagement(spark, tables_dir)
@@ -143,7 +156,7 @@ def best_model_refit(spark: SparkSession, tables_dir: str, spec: SearchSpec) ->
     finally:
         training.unpersist()
     forest.save_model(spark, model, model_path(spark, tables_dir, spec), data.features, data.levels,
-                      settings, {"candidate": best["candidate"], "mean_score": best["mean_score"],
+                      settings, {"scoring": spec.scoring, "candidate": best["candidate"], "mean_score": best["mean_score"],
                                  "std_score": best["std_score"], "n_rows": n_rows})
     row = (best["candidate"], best["mean_score"], best["std_score"], settings.max_depth,
            settings.n_estimators, settings.max_features, settings.min_samples_split,
@@ -167,7 +180,7 @@ def feature_importances(spark: SparkSession, tables_dir: str, spec: SearchSpec)
         F.desc("importance"), "feature")
 
 
-def report_lines(board_rows, importance_rows, metric: str = REPORT_METRIC) -> list[str]:
+def report_lines(board_rows, importance_rows, metric: str = "f1") -> list[str]:
     """The text report: five best settings with mean and spread of the score, then importances."""
     lines = []
     for r in board_rows:
@@ -184,11 +197,11 @@ def report_lines(board_rows, importance_rows, metric: str = REPORT_METRIC) -> li
 def search_report(spark: SparkSession, tables_dir: str, spec: SearchSpec, out_dir: str) -> DataFrame:
     """Write the report text, leaderboard and importances under ``out_dir``; return the lines."""
     board = leaderboard(stored_search(spark, tables_dir, spec),
-                        stored_candidates(spark, tables_dir, spec))
+                        stored_candidates(spark, tables_dir, spec), spec.scoring)
     imps = feature_importances(spark, tables_dir, spec)
     board.write.mode("overwrite").parquet(f"{out_dir}/leaderboard")
     imps.write.mode("overwrite").parquet(f"{out_dir}/importances")
-    lines = report_lines(board.collect(), imps.collect())
+    lines = report_lines(board.collect(), imps.collect(), spec.scoring)
     df = spark.createDataFrame(list(enumerate(lines, start=1)), "line_no int, line string")
     df.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(f"{out_dir}/report")
     return df

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adoptscope.modeling import evaluation, forest, search, study
+from adoptscope.modeling import evaluation, forecast, forest, search, study
 from adoptscope.operators import adoption, features, invitations, profile, quality, segments, trends, visits
 from adoptscope.session import new_work_dir, use_utc
 from adoptscope.streaming import visits as streaming
@@ -386,6 +386,17 @@ def export_csv_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def study_from_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``segment_engagement`` of the study's CSV files in ``folder``.
+
+    The tables read are kept as a table folder, which every other job takes as well.
+    """
+    use_utc(spark)
+    tables_dir = new_work_dir(spark, "csv_study")
+    csv_io.import_csv_folder(spark, folder, tables_dir)
+    return segment_engagement(spark, tables_dir)
+
+
 # ---- the adoption model -------------------------------------------------------------------
 
 JOB_SPEC = study.SearchSpec()
@@ -456,7 +467,21 @@ def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def random_search_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return study.stored_search(spark, tables_dir, JOB_SPEC)
+    return study.stored_search(spark, tables_dir, JOB_SPEC).drop("roc_auc")
+
+
+def search_by_scoring(spark: SparkSession, tables_dir: str, scoring: str = "f1") -> DataFrame:
+    """The search's best settings under every scoring; the winner by ``scoring`` is refitted and saved."""
+    use_utc(spark)
+    spec = study.SearchSpec(scoring=scoring)
+    study.saved_model(spark, tables_dir, spec)
+    return study.best_by_scoring(study.stored_search(spark, tables_dir, spec))
+
+
+def early_adoption_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which accounts will adopt within 60 days, forecast from their first three."""
+    u, e = _inputs(spark, tables_dir, "users", "engagement")
+    return forecast.early_adoption_forecast(u, e, new_work_dir(spark, "early_forecast"))
 
 
 def best_model_refit(spark: SparkSession, tables_dir: str) -> DataFrame:

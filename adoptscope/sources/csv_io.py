@@ -4,19 +4,21 @@ Export formats each row as one CSV line with built-in expressions (RFC 4180
 quoting: text holding a comma, a quote, a line break or edge spaces is quoted,
 quotes are doubled, nulls are empty fields) and writes every output part with
 its own header line first. Import lists ``*.csv`` files by name, groups them
-into tables by the text after the last ``_``, and reads each table with an
-explicit schema whose column names the headers must match.
+into tables by the text after the last ``_``, and finds each file's columns by its header.
 """
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adoptscope.functions.times import TIME_TEXT_FORMAT, format_time_text
 from adoptscope.sources import landing as L
-from adoptscope.sources.tables import ENGAGEMENT_SCHEMA, USERS_SCHEMA
+from adoptscope.sources.tables import ENGAGEMENT_SCHEMA, USERS_SCHEMA, table_path
 
 TABLE_SCHEMAS = {"users": USERS_SCHEMA, "engagement": ENGAGEMENT_SCHEMA}
 
@@ -84,26 +86,57 @@ def export_csv_inputs(spark: SparkSession, users: DataFrame, engagement: DataFra
             + write_csv_table(spark, engagement, folder, "engagement", prefix))
 
 
-def list_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_name, table_name) of the ``*.csv`` files in ``folder`` (paths only, no content)."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-             .select(F.col("path").alias("file_name")))
-    return files.select("file_name", L.table_name(F.col("file_name")).alias("table_name"))
+def csv_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """``table_name``, ``header`` line and ``files`` of the ``*.csv`` files in ``folder``.
+
+    One row per table and distinct header.
+    """
+    first_lines = (spark.read.option("pathGlobFilter", "*.csv").text(folder)
+                   .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"),
+                           F.col("_metadata.file_block_start").alias("block"))
+                   .where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header")))
+    return (first_lines.groupBy(L.table_name(F.col("file")).alias("table_name"), "header")
+            .agg(F.collect_list("file").alias("files")))
+
 
+def read_csv_table(spark: SparkSession, header: str, paths: list[str], schema: T.StructType | None) -> DataFrame:
+    """Read CSV files of one header as the columns of ``schema`` (None: all of them, as text).
 
-def read_csv_table(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
-    """Read headed CSV files with ``schema``; headers must name its columns in order."""
-    return (spark.read.schema(schema)
-            .options(header="true", enforceSchema="false", escape='"', quote='"', multiLine="true",
+    The first column is the schema's first, whatever its header; the others go by name.
+    Columns that the schema lacks are left out, and one that the files lack is an error.
+    """
+    names = next(csv.reader([header]))
+    if schema is None:
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    types = {f.name: f.dataType for f in schema}
+    names[0] = schema[0].name
+    if missing := [name for name in types if name not in names]:
+        raise ValueError(f"{paths[0]} has no column {', '.join(missing)}")
+    found = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in names])
+    return (spark.read.schema(found)
+            .options(header="true", escape='"', quote='"', multiLine="true",
                      timestampFormat=TIME_TEXT_FORMAT, mode="FAILFAST")
-            .csv(paths))
+            .csv(paths).select(*(f"`{name}`" for name in types)))
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The tables found in ``folder``, keyed by table name; unknown ones are an error."""
-    by_table: dict[str, list[str]] = {}
-    for r in list_csv_tables(spark, folder).collect():
-        by_table.setdefault(r["table_name"], []).append(r["file_name"])
-    if unknown := sorted(by_table.keys() - TABLE_SCHEMAS.keys()):
-        raise ValueError(f"{folder} holds CSV files of unknown tables: {', '.join(unknown)}")
-    return {t: read_csv_table(spark, sorted(p), TABLE_SCHEMAS[t]) for t, p in by_table.items()}
+    """Every table in ``folder`` under its name; tables other than the study's have text columns.
+
+    Spark lists all input files on the driver anyway, so their paths are collected here.
+    """
+    found: dict[str, DataFrame] = {}
+    for row in csv_headers(spark, folder).orderBy("table_name", "header").collect():
+        paths = [unquote(path) for path in sorted(row["files"])]
+        part = read_csv_table(spark, row["header"], paths, TABLE_SCHEMAS.get(row["table_name"]))
+        table = found.get(row["table_name"])
+        found[row["table_name"]] = part if table is None else table.unionByName(part, allowMissingColumns=True)
+    return found
+
+
+def import_csv_folder(spark: SparkSession, folder: str, tables_dir: str) -> None:
+    """Write every CSV table in ``folder`` to the table folder ``tables_dir``, for all jobs to use."""
+    found = read_csv_folder(spark, folder)
+    if missing := sorted(TABLE_SCHEMAS.keys() - found.keys()):
+        raise ValueError(f"{folder} has no CSV files of {' and '.join(missing)}")
+    for name, table in found.items():
+        table.write.parquet(table_path(tables_dir, name))
