@@ -9,6 +9,8 @@ previous active bucket from a per-bucket summary that is small per account.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,41 +29,37 @@ def truncate_day(engagement: DataFrame) -> DataFrame:
     return engagement.withColumn("day", utc_day(F.col("time_stamp")))
 
 
-def time_ranks(rows: DataFrame, bucket: str, history: int = 0) -> DataFrame:
+def time_ranks(rows: DataFrame, bucket: str, history: int = 0, keep: Sequence[str] = ()) -> DataFrame:
     """Each row's rank within its (account, bucket) in time order, and its bucket's neighbours.
 
-    Adds ``_j`` (1-based rank in the bucket; equal times are ranked in an
-    arbitrary order), ``_prev`` (the account's previous active bucket), ``_n``
-    (rows in the bucket) and ``_cum`` (the account's rows up to and including
-    the bucket); with ``history`` > 0 also ``_recent``, the (bucket, cum) pairs of
+    Returns the account, bucket, time and ``keep`` of every row with ``_j`` (1-based rank in
+    the bucket; equal times are ranked by ``keep``), ``_prev`` (the account's previous
+    active bucket), ``_n`` (rows in the bucket) and ``_cum`` (the account's rows up to and
+    including the bucket); with ``history`` > 0 also ``_recent``, the (bucket, cum) pairs of
     the ``history`` previous buckets.
 
-    Nothing sorts an account's raw rows in one partition: rows are counted per
-    (account, time) map-side, offsets within a bucket are running sums over
-    distinct times (at most one row per second of the bucket), offsets between
-    buckets over one row per active bucket, and the raw rows are shuffled once,
-    by (account, bucket, time), so a busy account spreads over many tasks.
+    The log is read once and only counted: equal rows travel as one row and their number,
+    and come apart again at the end. Offsets within a bucket are running sums over its
+    distinct times, offsets between buckets over one row per active bucket.
     """
-    per_time = rows.groupBy("user_id", bucket, "time_stamp").agg(F.count(F.lit(1)).alias("_c"))
-    in_bucket = Window.partitionBy("user_id", bucket).orderBy("time_stamp")
-    per_time = per_time.withColumn(
-        "_before", F.coalesce(F.sum("_c").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0)))
+    order = ["time_stamp", *keep]
+    so_far = Window.partitionBy("user_id", bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    counts = (rows.groupBy("user_id", bucket, *order).agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_before", F.sum("_c").over(so_far) - F.col("_c")))
     w = Window.partitionBy("user_id").orderBy(bucket)
-    buckets = (per_time.groupBy("user_id", bucket).agg(F.sum("_c").alias("_n"))
+    buckets = (counts.groupBy("user_id", bucket).agg(F.sum("_c").alias("_n"))
                .withColumn("_prev", F.lag(bucket).over(w))
                .withColumn("_cum", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     if history > 0:
         buckets = buckets.withColumn(
             "_recent", F.collect_list(F.struct(F.col(bucket).alias("day"), F.col("_cum").alias("cum")))
             .over(w.rowsBetween(-history, -1)))
-    times = per_time.join(buckets, ["user_id", bucket]).drop("_c")
-    ties = Window.partitionBy("user_id", bucket, "time_stamp").orderBy("time_stamp")
-    return (rows.join(times, ["user_id", bucket, "time_stamp"])
-            .withColumn("_j", F.col("_before") + F.row_number().over(ties)).drop("_before"))
+    return (counts.join(buckets, ["user_id", bucket])
+            .withColumn("_j", F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_c"))))
+            .drop("_before", "_c"))
 
 
-def bucket_gaps(rows: DataFrame, bucket: str, bucket_diff) -> DataFrame:
+def bucket_gaps(rows: DataFrame, bucket: str, bucket_diff, keep: Sequence[str] = ()) -> DataFrame:
     """Gap from each row's bucket to the previous row's bucket, per account, in time order.
 
     The first row of each (account, bucket) carries the gap from the account's
@@ -69,7 +67,7 @@ def bucket_gaps(rows: DataFrame, bucket: str, bucket_diff) -> DataFrame:
     account's first row. Equals ``bucket - lag(bucket)`` over the account's rows
     sorted by time (see ``time_ranks`` for how it avoids that sort).
     """
-    ranked = time_ranks(rows, bucket)
+    ranked = time_ranks(rows, bucket, keep=keep)
     return (ranked.withColumn("_gap", F.when((F.col("_j") == 1) & F.col("_prev").isNotNull(),
                                              bucket_diff(F.col(bucket), F.col("_prev")))
                               .otherwise(F.lit(0.0)))
@@ -92,7 +90,7 @@ def session_gaps_hourly(engagement: DataFrame) -> DataFrame:
     """
     rows = engagement.where(F.col("user_id").isNotNull()).withColumn(
         "_hour", hour_floor(F.col("time_stamp")))
-    return (bucket_gaps(rows, "_hour", _hours_between)
+    return (bucket_gaps(rows, "_hour", _hours_between, keep=["visited"])
             .select("user_id", "time_stamp", "visited", F.col("_gap").alias("gap_hours")))
 
 

@@ -367,8 +367,8 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest log of a run stopped after its first chunk and then resumed to the end."""
     (lf,) = _inputs(spark, tables_dir, "landing_files")
     out_dir = new_work_dir(spark, "ingest")
-    ingest.ingest_landing(spark, lf, out_dir, files_per_chunk=1, max_chunks=1)
-    return ingest.ingest_landing(spark, lf, out_dir, files_per_chunk=1)
+    ingest.ingest_landing(spark, lf, out_dir, files_per_chunk=4, max_chunks=1)
+    return ingest.ingest_landing(spark, lf, out_dir)
 
 
 def export_csv_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:

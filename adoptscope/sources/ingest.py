@@ -64,12 +64,11 @@ def read_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def read_committed(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """Rows of the batches the ledger names; uncommitted batch folders are ignored."""
-    batches = sorted({r[0] for r in read_ledger(spark, table_dir).select("batch").distinct().collect()})
-    if not batches:
+    if not _exists(spark, f"{table_dir}/data"):
         return spark.createDataFrame([], schema)
     with_batch = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
     data = spark.read.schema(with_batch).parquet(f"{table_dir}/data")
-    return data.where(F.col("batch").isin(batches)).drop("batch")
+    return data.join(read_ledger(spark, table_dir), "batch", "left_semi").select(*schema.fieldNames())
 
 
 def append_engagement(spark: SparkSession, table_dir: str, landing: DataFrame,
@@ -126,17 +125,22 @@ def ingest_landing(spark: SparkSession, landing: DataFrame, out_dir: str,
     stop); ``before_commit`` is called before each commit.
     Returns the ingest log (file_name, table_name, data_lines, valid_lines, bad_lines).
     """
-    log = _committed_log(spark, out_dir)
-    done = {r[0] for r in log.select("file_name").collect()}
-    next_chunk = (log.agg(F.max("chunk")).first()[0] or 0) + 1 if done else 1
-    catalog = L.csv_catalog(landing)
-    pending = sorted(r[0] for r in catalog.select("file_name").collect() if r[0] not in done)
-    chunks = [pending[i:i + files_per_chunk] for i in range(0, len(pending), files_per_chunk)]
-    for n, files in enumerate(chunks):
-        if max_chunks is not None and n >= max_chunks:
+    catalog_dir = f"{out_dir}/_catalog/{uuid.uuid4().hex}"
+    L.csv_catalog(landing).select("file_name").write.parquet(catalog_dir)
+    catalog = spark.read.parquet(catalog_dir)
+    chunk = _committed_log(spark, out_dir).agg(F.coalesce(F.max("chunk"), F.lit(0))).first()[0]
+    last = chunk + max_chunks if max_chunks is not None else None
+    while last is None or chunk < last:
+        chunk += 1
+        following = (catalog.join(_committed_log(spark, out_dir), "file_name", "left_anti")
+                     .orderBy("file_name").limit(files_per_chunk))
+        following.write.mode("overwrite").parquet(f"{out_dir}/_files/chunk={chunk}")
+        files = spark.read.schema("file_name string").parquet(f"{out_dir}/_files/chunk={chunk}")
+        low, high = files.agg(F.min("file_name"), F.max("file_name")).first()
+        if low is None:
             break
-        chunk = next_chunk + n
-        part = landing.where(F.col("file_name").isin(files))
+        # The range lets the scan skip other files' rows.
+        part = landing.where(F.col("file_name").between(low, high)).join(files, "file_name", "left_semi")
         for name, rows in (("users_rows", L.landing_users_rows(part)),
                            ("engagement_rows", L.landing_engagement_rows(part)),
                            ("quarantine", L.quarantine_bad_lines(part))):
@@ -150,6 +154,6 @@ def ingest_landing(spark: SparkSession, landing: DataFrame, out_dir: str,
 
 def read_ingested(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """Committed output ``name`` (users_rows, engagement_rows or quarantine) of an ingest folder."""
-    chunks = sorted({r[0] for r in _committed_log(spark, out_dir).select("chunk").distinct().collect()})
-    df = spark.read.parquet(f"{out_dir}/{name}")
-    return df.where(F.col("chunk").isin(chunks)).drop("chunk")
+    rows = spark.read.parquet(f"{out_dir}/{name}")
+    committed = _committed_log(spark, out_dir).select("chunk")
+    return rows.join(committed, "chunk", "left_semi").drop("chunk")
