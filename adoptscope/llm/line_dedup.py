@@ -1,9 +1,9 @@
 """Removal of runs of lines that a corpus has had before, in built-in functions only.
 
 Of every few consecutive lines the one with the least hash is a fingerprint (winnowing), so
-two equal runs are sure to share one. Fingerprints that occur once are done with. Around
-the others the runs are extended both ways and compared whole; all but the first
-occurrence of a run go.
+two equal runs are sure to share one. Shorter runs that still hold much text are
+fingerprints as a whole. Fingerprints that occur once are done with. Around the others the
+runs are extended both ways and compared whole; all but the first occurrence of a run go.
 """
 
 from __future__ import annotations
@@ -14,35 +14,45 @@ BLANK = (1 << 63) - 1  # never the least hash of lines that hold something
 
 
 def line_hashes(docs: DataFrame) -> DataFrame:
-    """Per row its key, ``doc_id``, a hash for each line (blank ones last of all) and the long lines' places."""
+    """Per row its key, ``doc_id``, a hash for each line (blank ones last of all), and the lines' characters and words."""
     text = F.coalesce("text", F.lit(""))
     return docs.select(
         F.xxhash64("doc_id", text).alias("row"), "doc_id",
         F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) == "", F.lit(BLANK))
                     .otherwise(F.xxhash64(line))).alias("lines"),
-        F.transform(F.split(text, "\n"), F.length).alias("lengths"))
+        F.transform(F.split(text, "\n"), F.length).alias("lengths"),
+        F.transform(F.split(text, "\n"), lambda line: F.regexp_count(line, F.lit(r"\S+"))).alias("words"))
 
 
-def fingerprints(hashed: DataFrame, run_lines: int, long_line: int) -> DataFrame:
-    """Winnowed lines with the lines around them; a long line is a run of its own."""
-    windows = f"""transform(sequence(1, size(lines) - {run_lines - 1}), i ->
-        array_min(transform(slice(lines, i, {run_lines}), (line, k) -> struct(line as print, i + k as at, {run_lines} as run))))"""
-    long_lines = f"""filter(transform(lines, (line, k) ->
-        if(lengths[k] >= {long_line}, struct(line as print, k + 1 as at, 1 as run), null)), x -> x is not null)"""
-    chosen = F.expr(f"array_union(if(size(lines) >= {run_lines}, array_distinct({windows}), array()), {long_lines})")
-    return (hashed.withColumn("chosen", F.explode(chosen)).where(F.col("chosen.print") != BLANK)
-            .selectExpr("row", "doc_id", "chosen.print", "chosen.at", "chosen.run",
-                        "greatest(1, chosen.at - chosen.run + 1) as first",
-                        "slice(lines, greatest(1, chosen.at - chosen.run + 1), least(chosen.at, chosen.run) + chosen.run - 1)"
-                        " as around"))
+def short_runs(lines: int, run_words: int, long_line: int) -> str:
+    """Runs of so few ``lines`` that count for their text; they start and end with a line that holds something."""
+    enough = f"aggregate(slice(words, i, {lines}), 0, (sum, n) -> sum + n) >= {run_words}"
+    if lines == 1:
+        enough = f"({enough} or lengths[i - 1] >= {long_line})"
+    return f"""if(size(lines) >= {lines}, transform(filter(sequence(1, size(lines) - {lines - 1}), i ->
+        lines[i - 1] != {BLANK} and lines[i + {lines - 2}] != {BLANK} and {enough}),
+        i -> struct(xxhash64(slice(lines, i, {lines})) as print, i as first, {lines} as span, {lines} as run)), array())"""
 
 
-def later_runs(docs: DataFrame, run_lines: int, long_line: int) -> DataFrame:
+def fingerprints(hashed: DataFrame, run_lines: int, run_words: int, long_line: int) -> DataFrame:
+    """Winnowed lines with the lines around them, and the runs that are shorter."""
+    windows = f"""if(size(lines) >= {run_lines}, transform(array_distinct(transform(sequence(1, size(lines) - {run_lines - 1}), i ->
+        array_min(transform(slice(lines, i, {run_lines}), (line, k) -> struct(line as print, i + k as at))))),
+        x -> struct(x.print as print, greatest(1, x.at - {run_lines - 1}) as first,
+                    least(x.at, {run_lines}) + {run_lines - 1} as span, {run_lines} as run)), array())"""
+    shorter = [short_runs(n, run_words, long_line) for n in range(1, max(2, run_lines))]
+    return (hashed.withColumn("chosen", F.explode(F.expr(f"concat({', '.join([windows, *shorter])})")))
+            .where(F.col("chosen.print") != BLANK)
+            .selectExpr("row", "doc_id", "chosen.print", "chosen.run", "chosen.first",
+                        "slice(lines, chosen.first, chosen.span) as around"))
+
+
+def later_runs(docs: DataFrame, run_lines: int, run_words: int, long_line: int) -> DataFrame:
     """``row`` and ``removed``: the places (from 1) of its lines in runs that also start earlier."""
-    prints = fingerprints(line_hashes(docs), run_lines, long_line)
+    prints = fingerprints(line_hashes(docs), run_lines, run_words, long_line)
     common = prints.groupBy("print", "run").count().where("count > 1").select("print", "run")
     runs = (prints.join(common, ["print", "run"], "left_semi")
-            .withColumn("k", F.explode(F.expr("sequence(1, least(at - first + 1, size(around) - run + 1))")))
+            .withColumn("k", F.explode(F.expr("sequence(1, size(around) - run + 1)")))
             .selectExpr("row", "doc_id", "run", "cast(first + k - 1 as int) as start",
                         "xxhash64(slice(around, k, run)) as name", "hash(slice(around, k, run)) as name2")
             .distinct())
@@ -53,17 +63,19 @@ def later_runs(docs: DataFrame, run_lines: int, long_line: int) -> DataFrame:
                 F.expr("sequence(start, start + run - 1)")))).alias("removed")))
 
 
-def remove_repeated_lines(docs: DataFrame, run_lines: int = 3, long_line: int = 200) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, run_lines: int = 3, long_line: int = 20,
+                          run_words: int = 20) -> DataFrame:
     """The documents, all columns kept, less the lines of runs that start earlier too.
 
-    A run is ``run_lines`` consecutive lines, or one line of at least ``long_line``
-    characters; longer repeats are made of several. Earlier means in a document with a
+    A run is ``run_lines`` consecutive lines, fewer that have ``run_words`` words together,
+    or one line of at least ``long_line`` characters, which notices such as "All rights
+    reserved." have; longer repeats are made of several. Earlier means in a document with a
     smaller doc_id (null before all), or further up in the same one. Two columns are added:
     ``n_lines`` and ``n_removed_lines``. ``n_chars``, where it is there, is brought up to
     date. Blank lines are all alike and alone are no run. A null text stays null; rows equal in both doc_id
     and text are one document and fare alike.
     """
-    runs = later_runs(docs, run_lines, long_line)
+    runs = later_runs(docs, run_lines, run_words, long_line)
     text = F.coalesce("doc.text", F.lit(""))
     cut = (docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("row"))
            .join(runs, "row", "left").withColumn("lines", F.split(text, "\n")))

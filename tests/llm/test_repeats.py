@@ -45,20 +45,30 @@ def test_repeated_passages(spark, seed, length):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found.collect()} == expected
 
 
-@pytest.mark.parametrize(("seed", "run", "long"), [(1, 3, 40), (2, 2, 1000), (3, 4, 30)])
-def test_repeated_lines(spark, seed, run, long):
+@pytest.mark.parametrize(("seed", "run", "long", "least"), [
+    (1, 3, 40, 20), (2, 2, 1000, 20), (3, 4, 30, 20), (4, 3, 1000, 9), (5, 4, 1000, 12), (6, 1, 1000, 20)])
+def test_repeated_lines(spark, seed, run, long, least):
     texts, seen, expected = corpus(seed, 200) + ["\n\n\n\n", "\n\n\n"], set(), {}
     for doc_id, text in enumerate(texts):
         lines = text.split("\n")
         marks = [False] * len(lines)
         for i, line in enumerate(lines):
-            for size in {run, 1} if len(line) >= long else {run}:
+            for size in range(1, run + 1):
                 window = (size, *lines[i:i + size])
-                if len(window) == size + 1 and any(window[1:]):
+                counts = size == run or (window[1] and window[-1] and (
+                    len(" ".join(window[1:]).split()) >= least or size == 1 and len(line) >= long))
+                if len(window) == size + 1 and any(window[1:]) and counts:
                     if window in seen:
                         marks[i:i + size] = [True] * size
                     seen.add(window)
         expected[doc_id] = ("\n".join(x for x, m in zip(lines, marks) if not m), sum(marks))
-    found = line_dedup.remove_repeated_lines(documents(spark, texts), run, long).collect()
+    found = line_dedup.remove_repeated_lines(documents(spark, texts), run, long, least).collect()
     assert {r.doc_id: (r.text, r.n_removed_lines) for r in found} == expected
     assert all(r.n_chars == len(r.text) for r in found)
+
+
+def test_short_passages_and_notices_go_too(spark):
+    passage = "\n".join([" ".join(f"a{i}" for i in range(18)), "and the end"])
+    texts = [f"one\n{passage}\ntwo\nAll rights reserved.", f"three\n{passage}\nfour", "five\nAll rights reserved.\none"]
+    found = sorted(line_dedup.remove_repeated_lines(documents(spark, texts)).collect())
+    assert [r.text for r in found] == [texts[0], "three\nfour", "five\none"]
