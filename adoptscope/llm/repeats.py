@@ -9,7 +9,8 @@ have equal anchors, and one anchor serves a stretch of neighbouring windows.
 2. The rest are compared together with all that their stretch of windows covers (their
    path). Anchors that agree in it have every window in common.
 3. Where a piece has several paths, one of each goes on with its symbols, and the windows
-   are compared one by one.
+   are compared one by one. If there are too many paths for one task, their windows are
+   counted by hash over all tasks.
 
 Each step is an aggregate or a join over what the step before has left. Hashes have 64
 bits; paths are told apart by those of piece and path together.
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, functions as F
 from adoptscope.llm.texts import saved, texts
 
 CHUNK = 1 << 18  # symbols worked on at once
-PATHS_IN_TASK = 100_000
+PATHS_IN_TASK = 20_000  # of one piece
 BASE = 0x9E3779B97F4A7C15
 POWERS = np.cumprod(np.r_[np.uint64(1), np.full(2 * CHUNK, BASE, np.uint64)])
 INVERSES = np.cumprod(np.r_[np.uint64(1), np.full(2 * CHUNK, pow(BASE, -1, 1 << 64), np.uint64)])
@@ -107,12 +108,27 @@ def path_rows(symbols_of: Symbols, length: int, symbol_bytes: int):
     return run
 
 
+def window_rows(symbols_of: Symbols, length: int):
+    """Each window of the chosen stretches by its hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, row, paths in zip(*(batch.column(name) for name in ("text", "row", "paths"))):
+                symbols = symbols_of(text.as_py())
+                for p in paths.as_py():
+                    at = np.arange(p["windows"])
+                    running = sums(symbols[p["start"]:p["start"] + p["windows"] - 1 + length])
+                    names = hashes(running, at, at + length) ^ mixed(np.array([p["piece"]]).view(np.uint64))
+                    same = {name: np.full(len(at), value) for name, value in
+                            (("doc_id", p["doc_id"]), ("row", row.as_py()), ("members", p["members"]))}
+                    yield pa.RecordBatch.from_pydict({"name": names.view(np.int64), "start": p["start"] + at, **same})
+    return run
+
+
 def shared_windows(length: int, keep_first: bool, symbol_bytes: int):
-    """Repeated windows among the paths of each piece; rows come sorted by piece and share."""
+    """Repeated windows among the paths of each piece; rows come sorted by piece."""
     def compare(paths: pa.Table) -> Iterator[pa.RecordBatch]:
-        piece, doc, row, start, members, share, shares = (
-            paths.column(name).to_numpy() for name in
-            ("piece", "doc_id", "row", "start", "members", "share", "shares"))
+        piece, doc, row, start, members = (
+            paths.column(name).to_numpy() for name in ("piece", "doc_id", "row", "start", "members"))
         symbols = np.frombuffer(b"".join(paths.column("symbols").to_pylist()),
                                 f"u{symbol_bytes}").astype(np.uint64)
         sizes = np.array([len(s) for s in paths.column("symbols").to_pylist()]) // symbol_bytes
@@ -127,8 +143,6 @@ def shared_windows(length: int, keep_first: bool, symbol_bytes: int):
             running = sums(symbols[low:low + CHUNK + length])
             names[inside] = hashes(running, at[inside] - low, at[inside] - low + length)
         names ^= mixed(piece.view(np.uint64))[owner]
-        own = np.flatnonzero(names % shares[owner].astype(np.uint64) == share[owner].astype(np.uint64))
-        names, owner, within = names[own], owner[own], within[own]
         place = start[owner] + within
         order = np.lexsort((place, row[owner], doc[owner], names))
         names, owner, place = names[order], owner[order], place[order]
@@ -191,20 +205,38 @@ def repeated_windows(keyed: DataFrame, symbols_of: Symbols, length: int, keep_fi
              .where(place != F.col("first") if keep_first else F.lit(True))
              .select("row", "start", F.col("windows").cast("long").alias("windows")))
 
-    branching = paths.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select(
-        "piece", F.ceil(F.col("n") / PATHS_IN_TASK).alias("shares"))
-    chosen = (paths.join(branching.select("piece"), "piece", "left_semi")
-              .groupBy(F.col("first.row").alias("row"))
-              .agg(F.collect_list(F.struct("piece", "members", "first.doc_id", "first.start", "first.windows"))
-                   .alias("paths")))
-    single = (keyed.select("row", "text").join(chosen, "row")
+    branching = saved(paths.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1"), "branching-pieces")
+    few, many = branching.where(F.col("n") <= PATHS_IN_TASK), branching.where(F.col("n") > PATHS_IN_TASK)
+
+    def texts_with_paths(pieces: DataFrame) -> DataFrame:
+        chosen = (paths.join(pieces, "piece", "left_semi")
+                  .groupBy(F.col("first.row").alias("row"))
+                  .agg(F.collect_list(F.struct("piece", "members", "first.doc_id", "first.start", "first.windows"))
+                       .alias("paths")))
+        return keyed.select("row", "text").join(chosen, "row")
+
+    single = (texts_with_paths(few)
               .mapInArrow(path_rows(symbols_of, length, symbol_bytes),
                           "piece long, doc_id long, row long, start long, members long, symbols binary")
-              .join(branching, "piece")
-              .withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
-              .repartition("piece", "share").sortWithinPartitions("piece", "share")
+              .repartition("piece").sortWithinPartitions("piece")
               .mapInArrow(shared_windows(length, keep_first, symbol_bytes), "row long, start long, windows long"))
-    return whole.union(single)
+    found_windows = whole.union(single)
+    if not many.isEmpty():
+        found_windows = found_windows.union(counted_windows(saved(texts_with_paths(many).mapInArrow(
+            window_rows(symbols_of, length), "name long, start long, doc_id long, row long, members long"),
+            "crowded-windows"), keep_first))
+    return found_windows
+
+
+def counted_windows(windows: DataFrame, keep_first: bool) -> DataFrame:
+    """The windows whose hash occurs elsewhere, less the first of each with ``keep_first``."""
+    place = F.struct("doc_id", "row", "start")
+    if keep_first:
+        repeated = windows.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    else:
+        repeated = windows.groupBy("name").agg(F.sum("members").alias("n"))
+    return (windows.join(repeated.where("n > 1"), "name").where(place != F.col("first") if keep_first else F.lit(True))
+            .select("row", "start", F.lit(1).cast("long").alias("windows")))
 
 
 def with_removals(keyed: DataFrame, windows: DataFrame) -> DataFrame:

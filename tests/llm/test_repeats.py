@@ -5,7 +5,7 @@ from hashlib import sha256
 
 import pytest
 
-from adoptscope.llm import byte_dedup, line_dedup, passage_dedup
+from adoptscope.llm import byte_dedup, line_dedup, passage_dedup, repeats
 from rows import corpus, documents
 
 
@@ -45,6 +45,28 @@ def test_repeated_passages(spark, seed, length):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize(("search", "length"), [(test_repeated_bytes, 20), (test_repeated_passages, 5)])
+def test_no_task_holds_all_surroundings_of_a_frequent_piece(spark, monkeypatch, search, length):
+    compare_all = repeats.shared_windows
+
+    def watched(*options):
+        compare = compare_all(*options)
+
+        def run(batches):
+            def counted():
+                paths = Counter()
+                for batch in batches:
+                    paths.update(batch.column("piece").to_pylist())
+                    assert max(paths.values(), default=0) <= 4
+                    yield batch
+            return compare(counted())
+        return run
+
+    monkeypatch.setattr(repeats, "PATHS_IN_TASK", 4)
+    monkeypatch.setattr(repeats, "shared_windows", watched)
+    search(spark, 1, length)
+
+
 @pytest.mark.parametrize(("seed", "run", "long", "least"), [
     (1, 3, 40, 20), (2, 2, 1000, 20), (3, 4, 30, 20), (4, 3, 1000, 9), (5, 4, 1000, 12), (6, 1, 1000, 20)])
 def test_repeated_lines(spark, seed, run, long, least):
