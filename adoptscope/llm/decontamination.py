@@ -3,11 +3,13 @@
 An item of n characters may differ in a share of them. Cut into one piece more than that
 error budget, at least one piece must be there unchanged, so an automaton looks for all
 pieces of all items at once. Where one is found, the item's edit distance to the text
-around it is taken with bit-parallel arithmetic.
+around it is taken with bit-parallel arithmetic. Short items must be there unchanged, as
+whole words.
 """
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from math import ceil
 
@@ -15,9 +17,11 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-MIN_CHARS = 40
+EDITED_CHARS = 40  # shorter items may not differ
 ERROR_SHARE = 0.08
 ITEM_BYTES_AT_ONCE = 8 << 20
+#: Two characters of one word; Thai, Lao, Burmese, Khmer, Japanese and Chinese have no blanks between words.
+IN_WORD = re.compile("(?:(?![\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff])[^\\W_]){2}")
 
 
 def plain(text: str) -> str:
@@ -27,7 +31,8 @@ def plain(text: str) -> str:
 
 class Item:
     def __init__(self, item_id: int | None, text: str):
-        self.item_id, self.text, self.budget = item_id, text, int(ERROR_SHARE * len(text))
+        self.item_id, self.text, self.short = item_id, text, len(text) < EDITED_CHARS
+        self.budget = 0 if self.short else int(ERROR_SHARE * len(text))
         self.places: dict[str, int] = {}
         for i, c in enumerate(text):
             self.places[c] = self.places.get(c, 0) | 1 << i
@@ -72,6 +77,8 @@ class Searcher:
         for end, (size, places) in self.automaton.iter(text):
             for item, offset in places:
                 start, margin = end + 1 - size - offset, 2 * item.budget + 1
+                if item.short and any(i and IN_WORD.match(text, i - 1) for i in (start, end + 1)):
+                    continue
                 spot = (id(item), start // margin)
                 if spot in tried or found.get(id(item), (1,))[0] == 0:
                     continue
@@ -99,7 +106,7 @@ def item_blocks(benchmark: DataFrame) -> list[tuple[tuple[int | None, str], ...]
     for i in range(blocks):
         rows = sorted((row.item_id, plain(row.text)) for row in
                       numbered.where(F.col("block") == i).withColumn("item_id", F.coalesce("item_id", F.lit(-1))).collect())
-        found.append(tuple(row for row in rows if len(row[1]) >= MIN_CHARS))
+        found.append(tuple(row for row in rows if row[1]))
     return found
 
 
@@ -122,9 +129,10 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``edits`` for every benchmark item found in a document.
 
     Case and the amount of white space do not count. Up to ``ERROR_SHARE`` of an item's
-    characters may be changed, added or missing. Items under ``MIN_CHARS`` characters are
-    not looked for, as ordinary prose has them too; null texts hold nothing. An item
-    without an id is reported as -1. Repeated rows are reported each for itself.
+    characters may be changed, added or missing. Items under ``EDITED_CHARS`` characters
+    must be there unchanged and as whole words, as ordinary prose comes close to them too.
+    Null and blank texts hold nothing and are nowhere. An item without an id is reported
+    as -1. Repeated rows are reported each for itself.
     """
     return (docs.select("doc_id", benchmark_matches(docs["text"], benchmark).alias("items"))
             .select("doc_id", F.explode("items").alias("item")).select("doc_id", "item.*"))
