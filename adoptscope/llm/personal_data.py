@@ -36,11 +36,14 @@ _DIGIT = f"(?:{'|'.join(DIGITS)})"
 _NAME = "[A-Za-z0-9_-]+"
 ODD_CHARACTER = re.compile(f"[{''.join(map(re.escape, LOOK_ALIKES))}]")
 BRACKETED = re.compile(r"\s?[\[({<]\s?(at|dot)\s?[\])}>]\s?", re.I)
-#: "name at host dot com"; any other "at" or "dot" stays a word.
-_ENDING = "(?:com|net|org|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl|ch|at|us|ca|au)"
-SPOKEN_ADDRESS = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ at {_NAME}(?: dot {_NAME})*? dot {_ENDING}\b")
-SPOKEN = re.compile(" (at|dot) ")
-SPELLED = re.compile(rf"\b(?:plus )?{_DIGIT}(?:[ -]{_DIGIT}){{6,}}\b", re.I)
+#: "name at host dot com", in any case. Any ending will do, unless "dot" is a noun as in "at the dot on the map".
+_KNOWN_ENDING = "(?:com|net|org|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl|ch|at|us|ca|au)"
+_BEFORE_NOUN = "(?:an?|the|this|that|each|every|any|one|no|some|another|which|my|your|his|her|its|our|their)"
+SPOKEN_ADDRESS = re.compile(
+    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ at (?:(?!{_BEFORE_NOUN} dot ){_NAME}(?: dot {_NAME})* dot [A-Za-z]{{2,}}"
+    rf"|{_NAME}(?: dot {_NAME})*? dot {_KNOWN_ENDING})\b", re.I)
+SPOKEN = re.compile(" (at|dot) ", re.I)
+SPELLED = re.compile(rf"\b(plus )?{_DIGIT}(?:[ -]{_DIGIT})*\b", re.I)
 SPELLED_PART = re.compile(rf"plus |{_DIGIT}", re.I)
 
 
@@ -81,19 +84,29 @@ def identifiers(text: str) -> set[tuple[int, int, int]]:
     return found
 
 
+def is_number(text: str, run: re.Match) -> bool:
+    """Whether spelled digits are part of a number: many in a row, or some next to written ones."""
+    count = len(SPELLED_PART.findall(run[0])) - bool(run[1])
+    before = text[max(0, run.start() - 3):run.start()].rstrip(" ().-")[-1:]
+    after = text[run.end():run.end() + 3].lstrip(" ().-")[:1]
+    follows, goes_on = before == "+" or before.isdecimal(), after.isdecimal()
+    return count >= 7 or (follows or goes_on) and count > 1 or (follows or bool(run[1])) and goes_on
+
+
 def disguises(text: str) -> list[tuple[int, int, str]]:
     """(start, end, plain form) of every disguised piece of the text, in order."""
     found = []
     if not text.isascii():
         found += [(*m.span(), LOOK_ALIKES[m[0]]) for m in ODD_CHARACTER.finditer(text)]
     found += [(*m.span(), "@" if m[1].lower() == "at" else ".") for m in BRACKETED.finditer(text)]
-    if " dot " in text:
+    if " dot " in text.lower():
         for address in SPOKEN_ADDRESS.finditer(text):
-            found += [(*m.span(), "@" if m[1] == "at" else ".")
+            found += [(*m.span(), "@" if m[1].lower() == "at" else ".")
                       for m in SPOKEN.finditer(text, *address.span())]
     for run in SPELLED.finditer(text):
-        found += [(*m.span(), DIGITS.get(m[0].lower(), "+"))
-                  for m in SPELLED_PART.finditer(text, *run.span())]
+        if is_number(text, run):
+            found += [(*m.span(), DIGITS.get(m[0].lower(), "+"))
+                      for m in SPELLED_PART.finditer(text, *run.span())]
     return sorted(found)
 
 
