@@ -1,10 +1,8 @@
 """Removal of long byte strings that a corpus has more than once.
 
-This is suffix sorting kept to what can still be repeated. Positions are ranked by a short
-prefix, then by pairs of that rank and the text that follows, at growing offsets, and a
-position leaves as soon as its rank is its own. The last offset is the threshold. Only
-positions that stand for their surroundings take part (see ``repeats``); the others are
-settled with them or compared at the end.
+Windows of the threshold's length are grouped under content-chosen anchors. Anchors that
+occur once are dropped, and the windows under the others are compared by hash (see
+``repeats``).
 """
 
 from __future__ import annotations

@@ -1,10 +1,7 @@
-"""Removal of passages that a corpus has had before, by a compacted De Bruijn graph of words.
+"""Removal of passages that a corpus has had before.
 
-Runs of words are the graph's nodes, and the words between and around them its edges. To
-keep the graph small, a node stands for the windows of words that it marks (see
-``repeats``). A node with one way through it is compacted: all passages through it are
-equal, and the first in the corpus stays. Only where ways branch are the passages' own
-words, found by their place in the source, compared window by window.
+Windows of words are grouped under content-chosen anchors. Anchors that occur once are
+dropped, and the windows under the others are compared by hash (see ``repeats``).
 """
 
 from __future__ import annotations
