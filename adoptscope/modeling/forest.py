@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -99,20 +99,6 @@ def in_fixed_order(training: DataFrame) -> DataFrame:
     return training.repartition(parts, "user_id").sortWithinPartitions("user_id")
 
 
-def first_trees(model: RandomForestClassificationModel, n_trees: int, probability: str):
-    """The forest of the model's first trees, as a JVM model that writes to column ``probability``."""
-    jvm_model, gateway = model._java_obj, SparkSession.active().sparkContext._gateway
-    kinds = gateway.jvm.org.apache.spark.ml.classification
-    trees = gateway.new_array(kinds.DecisionTreeClassificationModel, n_trees)
-    for i, tree in enumerate(jvm_model.trees()[:n_trees]):
-        trees[i] = tree
-    forest = kinds.RandomForestClassificationModel(
-        f"{model.uid}_{n_trees}", trees, jvm_model.numFeatures(), jvm_model.numClasses())
-    forest.setFeaturesCol("features").setProbabilityCol(probability)
-    forest.setPredictionCol("").setRawPredictionCol("")
-    return forest
-
-
 def fit_pipeline(training: DataFrame, feature_columns: Sequence[str], settings: ForestSettings,
                  seed: int = DEFAULT_SEED) -> PipelineModel:
     """Assemble the features and fit a class-weighted forest on ``training`` (user_id, label, ...)."""
@@ -122,10 +108,14 @@ def fit_pipeline(training: DataFrame, feature_columns: Sequence[str], settings:
     return pipeline.fit(binary_label(weighted(training)))
 
 
-def fit_assembled(training: DataFrame, n_features: int, settings: ForestSettings,
-                  seed: int = DEFAULT_SEED, counts: dict[int, int] | None = None):
-    """Fit on rows that already carry a ``features`` vector (the search's cached rows)."""
-    return classifier(settings, n_features, seed).fit(weighted(training, counts))
+def jvm_forest(training: DataFrame, n_features: int, settings: ForestSettings,
+               seed: int = DEFAULT_SEED, counts: dict[int, int] | None = None):
+    """Fit on rows that already carry a ``features`` vector (the search's cached rows).
+
+    Returns the forest on the JVM side: wrapping a model of many trees in Python takes
+    longer than fitting it to a small table.
+    """
+    return classifier(settings, n_features, seed)._fit_java(weighted(training, counts))
 
 
 def scored(model, rows: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """The model study end to end on a small search, and the forest jobs on their own."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
-from adoptscope.modeling import forest, search, study
+from adoptscope.modeling import forest, search, shared_forest, study
 from adoptscope.operators import features
 from adoptscope.plans import jobs
 from adoptscope.sources import tables
@@ -70,10 +72,39 @@ def test_forest_fit_is_kept_and_does_not_depend_on_shuffle_settings(spark, small
     assert "n_visits" in meta["features"] and len(meta["features"]) == 11
 
 
-def test_all_trees_of_a_forest_give_its_own_scores(spark, small):
+def _contained(spark, rows, settings, sizes, folder):
+    """Each row's probabilities under the forests that one of ``settings`` contains."""
+    model = forest.jvm_forest(rows, 11, settings)
+    model.write().save(folder)
+    leaf = vector_to_array("leaf")
+    p = shared_forest.contained_probabilities(leaf, shared_forest.forest_nodes(spark, folder), sizes)
+    reached = DataFrame(model.setLeafCol("leaf").transform(rows._jdf), spark)
+    return model, {r[0]: r[1] for r in reached.select("user_id", p).collect()}
+
+
+def _own(model, rows):
+    scored = DataFrame(model.setLeafCol("").transform(rows._jdf), rows.sparkSession)
+    return {r[0]: r[1] for r in scored.select("user_id", vector_to_array("probability")[1]).collect()}
+
+
+def test_a_forest_cut_at_its_full_size_gives_its_own_scores(spark, small, tmp_dir):
+    data = study.study_data(tables.users(spark, small), tables.engagement(spark, small), SPEC)
+    rows = search.prepare(data.training, data.features, 3)
+    for depth in (4, None):
+        settings = forest.ForestSettings(n_estimators=9, max_depth=depth, min_samples_split=3)
+        model, found = _contained(spark, rows, settings, [(9, depth), (9, 30)], f"{tmp_dir}/{depth}")
+        for user, p in _own(model, rows).items():
+            assert found[user] == pytest.approx([p, p])
+
+
+def test_a_cut_forest_gives_the_scores_of_one_fitted_that_small(spark, small, tmp_dir):
+    """With all features tried at each split, forests of one seed differ in nothing but their size."""
     data = study.study_data(tables.users(spark, small), tables.engagement(spark, small), SPEC)
     rows = search.prepare(data.training, data.features, 3)
-    model = forest.fit_assembled(rows, len(data.features), forest.ForestSettings(n_estimators=9, max_depth=3))
-    again = DataFrame(forest.first_trees(model, 9, "p").transform(rows._jdf), spark)
-    own = forest.scored(model, rows).select("user_id", "probability").collect()
-    assert sorted(own) == sorted(again.select("user_id", vector_to_array("p")[1]).collect())
+    deep = forest.ForestSettings(n_estimators=9, max_features="all", min_samples_split=3)
+    sizes = [(9, 1), (9, 2), (9, 3), (9, 5)]
+    _, found = _contained(spark, rows, deep, sizes, f"{tmp_dir}/deep")
+    for i, (n, depth) in enumerate(sizes):
+        small_one = forest.jvm_forest(rows, 11, replace(deep, n_estimators=n, max_depth=depth))
+        for user, p in _own(small_one, rows).items():
+            assert found[user][i] == pytest.approx(p)
