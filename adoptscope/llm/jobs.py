@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adoptscope.llm import (byte_dedup, decontamination, line_dedup, mixing, near_duplicates, passage_dedup,
-                            personal_data, quality_model, quality_rules, token_counts)
+                            personal_data, quality_model, quality_rules, token_counts,
+                            token_files)
 from adoptscope.llm.texts import read_table
+from adoptscope.session import new_work_dir
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +68,13 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with the figures they rest on."""
     return quality_rules.judge_documents(read_table(spark, tables_dir, "documents"))
+
+
+def token_files_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the corpus as token ids for training and report, from the files, where each document lies."""
+    folder = new_work_dir(spark, "token-ids")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_ids(read_table(spark, tables_dir, "documents"), vocabulary, folder)
+    n_tokens = F.length("ids") / token_files.PLANES
+    return token_files.read_documents(spark, folder).select(
+        "doc_id", "start", n_tokens.cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
