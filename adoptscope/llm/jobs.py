@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from adoptscope.llm import (byte_dedup, decontamination, line_dedup, mixing, near_duplicates, passage_dedup,
+from adoptscope.llm import (byte_dedup, decontamination, lexical_search, line_dedup, mixing, near_duplicates, passage_dedup,
                             personal_data, quality_model, quality_rules, token_counts,
                             token_files)
 from adoptscope.llm.texts import read_table
@@ -78,3 +78,9 @@ def token_files_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_tokens = F.length("ids") / token_files.PLANES
     return token_files.read_documents(spark, folder).select(
         "doc_id", "start", n_tokens.cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that best match each benchmark item by their words."""
+    index = lexical_search.build_index(read_table(spark, tables_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, tables_dir, "benchmark"))
