@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +28,17 @@ from adoptscope.llm.texts import texts, use_small_batches
 
 BLOCK_IDS = 65_536
 PLANES = 4  # bytes of an id
-CACHED_PIECES = 400_000
-WORD_GAP = re.compile(r"(?<=\S) ")
+CACHED_PIECES = 600_000
+LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
+# Where tokens of byte-level vocabularies always end: after letters if another ASCII character follows, and before blanks.
+TOKEN_END = re.compile(rf"(?<=[{LETTER}])(?=[\x00-@\[-`{{-\x7f])|(?<=\S)(?=[ \t-\r])")
 
 
 class IdEncoder:
     """Texts to token ids, as the tokenizer gives them for whole texts, without special tokens at the ends.
 
-    Byte-level vocabularies never join characters across a blank that follows a word, so such
-    texts are cut there, and each distinct piece is looked up once.
+    Under a byte-level vocabulary, texts are cut where tokens always end, and each distinct piece
+    is looked up once. Texts with the string of an added token are left whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -44,22 +46,28 @@ class IdEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         by_words = type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel" and self.tokenizer.normalizer is None
-        self.cut = self._pieces if by_words else lambda text: [text]
-        self.known: dict[str, list[int]] = {}
-
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        first, *others = WORD_GAP.split(text)
-        return [first, *(" " + piece for piece in others)]
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = re.compile("|".join(added) or "(?!)") if by_words else re.compile("")
+        self.known: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> np.ndarray:
-        pieces = self.cut(text)
+        if self.uncut.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        pieces = TOKEN_END.split(text)
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
         new = list(set(pieces).difference(self.known))
-        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        self.known.update(zip(new, (piece.ids for piece in found)))
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), "<u4")
+        for start in range(0, len(new), 1000):
+            some = new[start:start + 1000]
+            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str) -> IdEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return IdEncoder(tokenizer_file)
 
 
 def to_planes(ids: np.ndarray) -> list[bytes]:
@@ -75,7 +83,7 @@ def from_planes(planes: Iterable[bytes]) -> np.ndarray:
 
 def _encode(tokenizer_file: str, end_id: int, block_ids: int, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard, number = IdEncoder(tokenizer_file), None, 0
+        encode, shard, number = shared_encoder(tokenizer_file), None, 0
         parts: list[np.ndarray] = []
         waiting, ended = 0, []
 

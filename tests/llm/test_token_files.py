@@ -28,7 +28,7 @@ def documents(spark, rows):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.sampled_from(list("ab'sS1 .\n\t\r\x1c\x85\xa0 é漢😀")) | st.characters(codec="utf-8"), max_size=40))
+@given(st.lists(st.sampled_from(["<|endoftext|>", *"ab'sS1 .\n\t\r\x1c\x85\xa0 éªд漢😀\u0301"]) | st.characters(codec="utf-8"), max_size=40).map("".join))
 def test_pieces_give_the_ids_of_the_whole_text(tokenizer, encode, text):
     assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
