@@ -30,8 +30,21 @@ BLOCK_IDS = 65_536
 PLANES = 4  # bytes of an id
 CACHED_PIECES = 600_000
 LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
-# Where tokens of byte-level vocabularies always end: after letters if another ASCII character follows, and before blanks.
-TOKEN_END = re.compile(rf"(?<=[{LETTER}])(?=[\x00-@\[-`{{-\x7f])|(?<=\S)(?=[ \t-\r])")
+# Pieces end where tokens of byte-level vocabularies always do: after letters if another ASCII character
+# follows, and before blanks. The first branch matches common words quickly.
+PIECE = re.compile(rf" ?[{LETTER}]++(?![^\x00-\x7f])"
+                   rf"|.+?(?:(?<=[{LETTER}])(?=[\x00-@\[-`{{-\x7f])|(?<=\S)(?=[ \t-\r])|\Z)", re.S)
+
+
+class Pieces(dict):
+    """The ids of pieces of text, as bytes, each worked out when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.encode = tokenizer.encode
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self[piece] = np.array(self.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        return found
 
 
 class IdEncoder:
@@ -48,20 +61,14 @@ class IdEncoder:
         by_words = type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel" and self.tokenizer.normalizer is None
         added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.uncut = re.compile("|".join(added) or "(?!)") if by_words else re.compile("")
-        self.known: dict[str, bytes] = {}
+        self.pieces = Pieces(self.tokenizer)
 
     def __call__(self, text: str) -> np.ndarray:
         if self.uncut.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        pieces = TOKEN_END.split(text)
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        new = list(set(pieces).difference(self.known))
-        for start in range(0, len(new), 1000):
-            some = new[start:start + 1000]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
+        if len(self.pieces) > CACHED_PIECES:
+            self.pieces.clear()
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, PIECE.findall(text))), "<u4")
 
 
 @lru_cache(maxsize=1)
