@@ -28,7 +28,8 @@ def early_accounts(users: DataFrame, engagement: DataFrame, levels: list[str], e
     signed_up = F.unix_seconds(parse_time_text(F.col("creation_time")))
     log_end = engagement.agg(F.unix_seconds(F.max("time_stamp"))).first()[0]
     accounts = users.where(signed_up + horizon_days * SECONDS_PER_DAY <= F.lit(log_end).cast("long"))
-    seen = join_accounts(engagement, accounts.select("user_id", signed_up.alias("signed_up")), "inner")
+    rows = engagement.groupBy("user_id").agg(F.count(F.lit(1)).alias("all_rows"))
+    seen = join_accounts(engagement, accounts.select("user_id", signed_up.alias("signed_up")).join(rows, "user_id"), "inner")
 
     def within(days: int) -> DataFrame:
         return (seen.where(F.col("time_stamp") < F.timestamp_seconds(F.col("signed_up") + days * SECONDS_PER_DAY))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from adoptscope.functions.times import SECONDS_PER_HOUR, hour_floor, utc_day
 from adoptscope.operators.visits import time_ranks, visit_counts
+from adoptscope.session import kept
 
 GAP_SUM = "gap_sum"
 DISTINCT_DAYS = "distinct_days"
@@ -168,27 +169,30 @@ def qualifying_users(engagement: DataFrame, min_visits: int = 3) -> DataFrame:
 def join_accounts(engagement: DataFrame, accounts: DataFrame, how: str) -> DataFrame:
     """Visit rows with what ``accounts`` (one row each) tells of them, "inner" or "left".
 
-    Accounts with over a thousandth of all rows are at most a thousand. Their rows are
-    joined in place, so that no task gets all visits of a very active account; rows
-    without an account are not joined at all.
+    ``accounts`` also has ``all_rows``, each account's rows in the log. Accounts with over a
+    thousandth of them are at most a thousand: their values reach every task, and their rows,
+    like those without an account, are spread over all tasks of the one join that serves the rest.
     """
-    busy_rows = engagement.count() / 1000
-    busy = (engagement.groupBy("user_id").count().where(F.col("user_id").isNotNull() & (F.col("count") > busy_rows))
-            .select("user_id"))
-    known = F.broadcast(busy.join(accounts, "user_id", how))
-    found = (engagement.join(known, "user_id").unionByName(
-        engagement.where(F.col("user_id").isNotNull()).join(F.broadcast(busy), "user_id", "left_anti")
-        .join(accounts, "user_id", how)))
-    if how == "left":
-        found = found.unionByName(engagement.where(F.col("user_id").isNull()), allowMissingColumns=True)
-    return found
+    columns = [F.lit(True).alias("known"), *(c for c in accounts.columns if c not in ("user_id", "all_rows"))]
+    accounts = kept(accounts, "joined_accounts")
+    total = accounts.agg(F.sum("all_rows")).first()[0] or 0
+    busy = accounts.where(F.col("all_rows") > total / 1000).select("user_id", F.struct(*columns).alias("_busy"))
+    spread = F.when(F.col("_busy").isNotNull() | F.col("user_id").isNull(), 1 + F.pmod(F.xxhash64("time_stamp"), F.lit(1000)))
+    found = (engagement.join(F.broadcast(busy), "user_id", "left").withColumn("_part", F.coalesce(spread, F.lit(0)))
+             .join(accounts.select("user_id", F.lit(0).cast("long").alias("_part"), F.struct(*columns).alias("_other")),
+                   ["user_id", "_part"], "left")
+             .withColumn("_account", F.coalesce("_busy", "_other")))
+    if how == "inner":
+        found = found.where("_account is not null")
+    return found.select(*engagement.columns, "_account.*").drop("known")
 
 
 def qualifying_visits(engagement: DataFrame, min_visits: int = 3) -> DataFrame:
     """Visit rows of qualifying accounts with a non-null ``visited``."""
-    keys = qualifying_users(engagement, min_visits).select("user_id")
-    return (join_accounts(engagement.where(F.col("visited").isNotNull()), keys, "inner")
-            .select("time_stamp", "user_id", "visited"))
+    accounts = (engagement.where("user_id is not null").groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("all_rows"), F.sum("visited").alias("n_visits"))
+                .where(F.col("n_visits") >= min_visits).select("user_id", "all_rows"))
+    return join_accounts(engagement.where(F.col("visited").isNotNull()), accounts, "inner")
 
 
 def adoption_flag(engagement: DataFrame, min_visits: int = 3, max_days: int = 7) -> DataFrame:
@@ -232,8 +236,9 @@ def tag_segment(engagement: DataFrame, min_visits: int = 3, max_days: int = 7) -
 
 def visits_with_adoption(engagement: DataFrame, min_visits: int = 3, max_days: int = 7) -> DataFrame:
     """Every visit row with its account's ``adopted`` flag, false when not scored."""
-    flags = adoption_flag(engagement, min_visits, max_days)
-    return (join_accounts(engagement, flags, "left")
+    accounts = user_rule_summary(engagement, [min_visits]).select(
+        "user_id", "all_rows", (segment_of(GAP_SUM, min_visits, max_days) == "adopted").alias("adopted"))
+    return (join_accounts(engagement, accounts, "left")
             .select("time_stamp", "user_id", "visited",
                     F.coalesce(F.col("adopted"), F.lit(False)).alias("adopted")))
 

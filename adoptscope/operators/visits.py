@@ -38,16 +38,18 @@ def time_ranks(rows: DataFrame, bucket: str, history: int = 0, keep: Sequence[st
     including the bucket); with ``history`` > 0 also ``_recent``, the (bucket, cum) pairs of
     the ``history`` previous buckets.
 
-    The log is read once and only counted: equal rows travel as one row and their number,
-    and come apart again at the end. Offsets within a bucket are running sums over its
+    The log is read and shuffled once, by account and bucket, which serves both the counts per
+    time and those per bucket. Equal rows are counted and come apart again at the end. Offsets within a bucket are running sums over its
     distinct times, offsets between buckets over one row per active bucket.
     """
     order = ["time_stamp", *keep]
     so_far = Window.partitionBy("user_id", bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    counts = (rows.groupBy("user_id", bucket, *order).agg(F.count(F.lit(1)).alias("_c"))
+    rows = rows.where(F.col(bucket).isNotNull())
+    counts = (rows.repartition("user_id", bucket).groupBy("user_id", bucket, *order).agg(F.count(F.lit(1)).alias("_c"))
               .withColumn("_before", F.sum("_c").over(so_far) - F.col("_c")))
     w = Window.partitionBy("user_id").orderBy(bucket)
-    buckets = (counts.groupBy("user_id", bucket).agg(F.sum("_c").alias("_n"))
+    # The condition always holds; with it, Spark sees that both sides of the join need the same shuffled rows.
+    buckets = (counts.groupBy("user_id", bucket).agg(F.sum("_c").alias("_n")).where("_n > 0")
                .withColumn("_prev", F.lag(bucket).over(w))
                .withColumn("_cum", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     if history > 0:

@@ -43,3 +43,25 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and all("time_stamp" not in s for s in schemas)
     assert "PushedFilters: [IsNotNull(user_id)]" in plan
+
+
+def _without_adaptive(spark, make) -> str:
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _plan(make())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_gaps_read_and_shuffle_the_log_once(spark, sf001):
+    e = tables.engagement(spark, sf001)
+    for job in (visits.session_gaps_hourly, visits.session_gaps_daily, adoption.rolling_gap_sum):
+        plan = _without_adaptive(spark, lambda: job(e))
+        assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
+
+
+def test_marking_visits_reads_the_log_once_more_after_the_accounts(spark, sf001):
+    e = tables.engagement(spark, sf001)
+    for job in (adoption.qualifying_visits, adoption.visits_with_adoption):
+        scans = re.findall(r"FileScan parquet \[([^\]]*)\]", _without_adaptive(spark, lambda: job(e)))
+        assert sum("time_stamp" in columns for columns in scans) == 1
