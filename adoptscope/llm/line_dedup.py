@@ -64,14 +64,14 @@ def later_runs(docs: DataFrame, run_lines: int, run_words: int, long_line: int)
 
 
 def remove_repeated_lines(docs: DataFrame, run_lines: int = 3, long_line: int = 20,
-                          run_words: int = 20) -> DataFrame:
+                          run_words: int = 20, counts: bool = True) -> DataFrame:
     """The documents, all columns kept, less the lines of runs that start earlier too.
 
     A run is ``run_lines`` consecutive lines, fewer that have ``run_words`` words together,
     or one line of at least ``long_line`` characters, which notices such as "All rights
     reserved." have; longer repeats are made of several. Earlier means in a document with a
-    smaller doc_id (null before all), or further up in the same one. Two columns are added:
-    ``n_lines`` and ``n_removed_lines``. ``n_chars``, where it is there, is brought up to
+    smaller doc_id (null before all), or further up in the same one. With ``counts``, two columns
+    are added, ``n_lines`` and ``n_removed_lines``, in place of any of these names. ``n_chars``, where it is there, is brought up to
     date. Blank lines are all alike and alone are no run. A null text stays null; rows equal in both doc_id
     and text are one document and fare alike.
     """
@@ -83,5 +83,6 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = 3, long_line: int =
         array_except(sequence(1, size(lines)), removed), i -> lines[i - 1]), '\n'))""")
     changed = {"text": kept, "n_chars": F.when(F.col("removed").isNull(), F.col("doc.n_chars"))
                .otherwise(F.length(kept).cast("long"))} if "n_chars" in docs.columns else {"text": kept}
-    return cut.select(*(changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns),
-                      F.size("lines").alias("n_lines"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed_lines"))
+    counted = {"n_lines": F.size("lines"), "n_removed_lines": F.coalesce(F.size("removed"), F.lit(0))} if counts else {}
+    return cut.select(*(changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns if c not in counted),
+                      *(count.alias(name) for name, count in counted.items()))

@@ -70,7 +70,8 @@ def identifiers(text: str) -> set[tuple[int, int, int]]:
     """(kind's index, start, end) of each identifier; matches that fail their check are dropped."""
     found = {(0, *span) for span in emails(text)} if "@" in text else set()
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.add((1, *match.span()))
     for match in CARD.finditer(text):
         if match.end() - match.start() >= 16:

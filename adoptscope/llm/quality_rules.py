@@ -87,17 +87,20 @@ RULES: dict[str, Rule] = {
     "mostly capitals": lambda t: t.upper_share > 0.4,
 }
 BASE_RULES = ("too few words", "repeated phrases")
+FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def trial(docs: DataFrame, rules: dict[str, Rule], sample_size: int) -> list:
-    """Seconds spent and texts rejected by each rule on ``sample_size`` texts picked by id hash."""
+    """Seconds spent and texts rejected by each rule on a random sample of about ``sample_size`` texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seconds, rejected = Counter(), Counter()
         for batch in batches:
             for text in batch.column(0):
                 text = text.as_py()
                 for name, rule in rules.items():
-                    figures = TextFigures(text)  # anew, so each rule bears its whole cost
+                    figures = TextFigures(text)  # anew, so each rule bears what it costs beyond the reported figures
+                    for figure in FIGURES:
+                        getattr(figures, figure)
                     start = time.perf_counter()
                     rejected[name] += rule(figures)
                     seconds[name] += time.perf_counter() - start
@@ -105,7 +108,7 @@ def trial(docs: DataFrame, rules: dict[str, Rule], sample_size: int) -> list:
             [{"rule": name, "seconds": float(seconds[name]), "rejected": rejected[name]} for name in rules],
             pa.schema([("rule", pa.string()), ("seconds", pa.float64()), ("rejected", pa.int64())]))
 
-    sample = texts(docs).orderBy(F.xxhash64("doc_id")).limit(sample_size).select("text")
+    sample = texts(docs).sample(min(1.0, sample_size / max(1, docs.count())), seed=0).select("text")
     return (sample.mapInArrow(run, "rule string, seconds double, rejected long")
             .groupBy("rule").agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected"))
             .collect())
@@ -130,17 +133,16 @@ def judge_documents(docs: DataFrame, rules: dict[str, Rule] = RULES, sample_size
     empty texts have no words and fail. Repeated rows are judged each for itself.
     """
     order = best_order(docs, {k: v for k, v in rules.items() if k not in BASE_RULES}, sample_size)
-    figures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    kind = pa.struct([(name, pa.int64()) for name in figures]
+    kind = pa.struct([(name, pa.int64()) for name in FIGURES]
                      + [("base_failed", pa.bool_()), ("kept", pa.bool_())])
 
     def judge(text: str) -> dict:
         t = TextFigures(text)
         failed = not passes(t, RULES, BASE_RULES)
-        return {name: getattr(t, name) for name in figures} | {
+        return {name: getattr(t, name) for name in FIGURES} | {
             "base_failed": failed, "kept": not failed and passes(t, rules, order)}
 
-    @F.arrow_udf("struct<" + ",".join(f"{n}:long" for n in figures) + ",base_failed:boolean,kept:boolean>")
+    @F.arrow_udf("struct<" + ",".join(f"{n}:long" for n in FIGURES) + ",base_failed:boolean,kept:boolean>")
     def judged(column: pa.Array) -> pa.Array:
         return pa.array((judge(text.as_py()) for text in column), kind)
 
