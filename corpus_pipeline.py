@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut runs of lines that an earlier document has; keep every document."""
-    return line_dedup.remove_repeated_lines(docs).select(*docs.columns)
+    return line_dedup.remove_repeated_lines(docs, counts=False)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
