@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptscope.modeling import evaluation, forecast, forest, search, study
-from adoptscope.operators import adoption, features, invitations, profile, quality, segments, trends, visits
+from adoptscope.operators import adoption, features, histories, invitations, profile, quality, segments, trends, visits
 from adoptscope.session import new_work_dir, use_utc
 from adoptscope.streaming import visits as streaming
 from adoptscope.sources import csv_io, ingest, landing, tables
@@ -632,3 +632,32 @@ def invitation_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, depth and adopters of each chain of invitations."""
     u, e = _inputs(spark, tables_dir, "users", "engagement")
     return invitations.invitation_trees(u, adoption.score_adopted(e))
+
+
+# ---- accounts over time --------------------------------------------------------------------
+
+def merge_repeat_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that share an email, merged, with their cohorts before and after."""
+    u, e = _inputs(spark, tables_dir, "users", "engagement")
+    return histories.merge_repeat_accounts(u, e, new_work_dir(spark, "merged_accounts"))
+
+
+def account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that accounts have had, with the visits made in each."""
+    u, lf = _inputs(spark, tables_dir, "users", "landing_files")
+    return histories.account_history(u, landing.landing_users_rows(lf), append_landing_engagement(spark, tables_dir))
+
+
+def usage_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each adopted account's visiting habit changed most."""
+    (e,) = _inputs(spark, tables_dir, "engagement")
+    return histories.usage_changes(e)
+
+
+def rolling_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct active accounts in the last 1, 7 and 28 days, from a stored summary per date."""
+    e, lf = _inputs(spark, tables_dir, "engagement", "landing_files")
+    folder = new_work_dir(spark, "active_accounts")
+    histories.add_active_accounts(e, folder)
+    histories.add_active_accounts(landing.landing_engagement_rows(lf), folder)
+    return histories.rolling_active_accounts(spark, folder)
