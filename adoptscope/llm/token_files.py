@@ -15,6 +15,7 @@ besides ``doc_id`` and ``text`` are ignored.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -31,8 +32,9 @@ PLANES = 4  # bytes of an id
 CACHED_PIECES = 600_000
 LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Pieces end where tokens of byte-level vocabularies always do: after letters if another ASCII character
-# follows, and before blanks. The first branch matches common words quickly.
+# follows, before blanks, and around a single line break. The first branch matches common words quickly.
 PIECE = re.compile(rf" ?[{LETTER}]++(?![^\x00-\x7f])"
+                   rf"|(?<=\S)\n(?=[{LETTER}])"
                    rf"|.+?(?:(?<=[{LETTER}])(?=[\x00-@\[-`{{-\x7f])|(?<=\S)(?=[ \t-\r])|\Z)", re.S)
 
 
@@ -43,7 +45,7 @@ class Pieces(dict):
         self.encode = tokenizer.encode
 
     def __missing__(self, piece: str) -> bytes:
-        found = self[piece] = np.array(self.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        found = self[piece] = array("I", self.encode(piece, add_special_tokens=False).ids).tobytes()
         return found
 
 
