@@ -4,19 +4,21 @@ An item of n characters may differ in a share of them. Cut into one piece more t
 error budget, at least one piece must be there unchanged, so an automaton looks for all
 pieces of all items at once. Where one is found, the item's edit distance to the text
 around it is taken with bit-parallel arithmetic. Short items must be there unchanged, as
-whole words.
+whole words. A large benchmark is searched for in blocks, one after another.
 """
 
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from functools import lru_cache, reduce
 from math import ceil
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from adoptscope.llm.texts import saved
+
 EDITED_CHARS = 40  # shorter items may not differ
 ERROR_SHARE = 0.08
 ITEM_BYTES_AT_ONCE = 8 << 20
@@ -91,38 +93,30 @@ class Searcher:
         return [{"item_id": item_id, "edits": edits} for edits, item_id in found.values()]
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=1)
 def searcher(items: tuple[tuple[int | None, str], ...]) -> Searcher:
     return Searcher(items)
 
 
-def item_blocks(benchmark: DataFrame) -> list[tuple[tuple[int | None, str], ...]]:
-    """The items in blocks of limited size; a text is searched for one block after another."""
-    items = benchmark.where("text is not null").select("item_id", "text").distinct()
+def item_blocks(benchmark: DataFrame) -> tuple[DataFrame, int]:
+    """The items with the ``block`` each is in, and the number of blocks; a block's size is limited."""
+    items = benchmark.where("text is not null").select(F.coalesce("item_id", F.lit(-1)).alias("item_id"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = ceil(size / ITEM_BYTES_AT_ONCE)
-    numbered = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks))))
-    found = []
-    for i in range(blocks):
-        rows = sorted((row.item_id, plain(row.text)) for row in
-                      numbered.where(F.col("block") == i).withColumn("item_id", F.coalesce("item_id", F.lit(-1))).collect())
-        found.append(tuple(row for row in rows if row[1]))
-    return found
-
-
-def benchmark_matches(text: Column, benchmark: DataFrame) -> Column:
-    """An array of (item_id, edits) for each text: the items that it holds."""
-    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
+    blocks = max(1, ceil(size / ITEM_BYTES_AT_ONCE))
+    return items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))), blocks
+
 
-    def block_matches(items: tuple) -> Column:
-        @F.arrow_udf("array<struct<item_id:long,edits:int>>")
-        def matched(column: pa.Array) -> pa.Array:
-            find = searcher(items).matches
-            return pa.array((find(t.as_py() or "") for t in column), kind)
-        return matched(text)
+def items_in(text: Column, items: DataFrame, block: int) -> Column:
+    """An array of (item_id, edits) for each text: the items of one block that it holds."""
+    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
+    rows = sorted((row.item_id, plain(row.text)) for row in items.where(F.col("block") == block).collect())
+    wanted = tuple(row for row in rows if row[1])
 
-    blocks = [block_matches(items) for items in item_blocks(benchmark)] or [block_matches(())]
-    return F.concat(*blocks)
+    @F.arrow_udf("array<struct<item_id:long,edits:int>>")
+    def matched(column: pa.Array) -> pa.Array:
+        find = searcher(wanted).matches
+        return pa.array((find(t.as_py() or "") for t in column), kind)
+    return matched(text)
 
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -134,10 +128,21 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and blank texts hold nothing and are nowhere. An item without an id is reported
     as -1. Repeated rows are reported each for itself.
     """
-    return (docs.select("doc_id", benchmark_matches(docs["text"], benchmark).alias("items"))
-            .select("doc_id", F.explode("items").alias("item")).select("doc_id", "item.*"))
+    items, blocks = item_blocks(benchmark)
+
+    def found_of(block: int) -> DataFrame:
+        return (docs.select("doc_id", F.explode(items_in(docs["text"], items, block)).alias("item"))
+                .select("doc_id", "item.*"))
+
+    # one block is searched and written before the next is read
+    return reduce(DataFrame.union, (saved(found_of(block), "benchmark-items") for block in range(blocks)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, all columns kept, that hold no benchmark item."""
-    return docs.where(F.size(benchmark_matches(docs["text"], benchmark)) == 0)
+    items, blocks = item_blocks(benchmark)
+    for block in range(blocks):
+        docs = docs.where(F.size(items_in(docs["text"], items, block)) == 0)
+        if block + 1 < blocks:
+            docs = saved(docs, "free-of-items")
+    return docs

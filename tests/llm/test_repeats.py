@@ -71,6 +71,7 @@ def test_no_task_holds_all_surroundings_of_a_frequent_piece(spark, monkeypatch,
     (1, 3, 40, 20), (2, 2, 1000, 20), (3, 4, 30, 20), (4, 3, 1000, 9), (5, 4, 1000, 12), (6, 1, 1000, 20)])
 def test_repeated_lines(spark, seed, run, long, least):
     texts, seen, expected = corpus(seed, 200) + ["\n\n\n\n", "\n\n\n"], set(), {}
+    copies = Counter(line for text in texts for line in text.split("\n"))
     for doc_id, text in enumerate(texts):
         lines = text.split("\n")
         marks = [False] * len(lines)
@@ -78,19 +79,21 @@ def test_repeated_lines(spark, seed, run, long, least):
             for size in range(1, run + 1):
                 window = (size, *lines[i:i + size])
                 counts = size == run or (window[1] and window[-1] and (
-                    len(" ".join(window[1:]).split()) >= least or size == 1 and len(line) >= long))
+                    len(" ".join(window[1:]).split()) >= least or size == 1 and len(line) >= long and copies[line] >= 7))
                 if len(window) == size + 1 and any(window[1:]) and counts:
                     if window in seen:
                         marks[i:i + size] = [True] * size
                     seen.add(window)
         expected[doc_id] = ("\n".join(x for x, m in zip(lines, marks) if not m), sum(marks))
-    found = line_dedup.remove_repeated_lines(documents(spark, texts), run, long, least).collect()
+    found = line_dedup.remove_repeated_lines(documents(spark, texts), run, long, least, notice_copies=7).collect()
     assert {r.doc_id: (r.text, r.n_removed_lines) for r in found} == expected
     assert all(r.n_chars == len(r.text) for r in found)
 
 
 def test_short_passages_and_notices_go_too(spark):
     passage = "\n".join([" ".join(f"a{i}" for i in range(18)), "and the end"])
-    texts = [f"one\n{passage}\ntwo\nAll rights reserved.", f"three\n{passage}\nfour", "five\nAll rights reserved.\none"]
+    notice, heading = "All rights reserved.", "How to get the most from it"
+    texts = [f"one\n{passage}\ntwo\n{heading}", f"three\n{passage}\nfour", f"five\n{heading}\none"]
+    texts += [f"page {i}\n{notice}" for i in range(20)]
     found = sorted(line_dedup.remove_repeated_lines(documents(spark, texts)).collect())
-    assert [r.text for r in found] == [texts[0], "three\nfour", "five\none"]
+    assert [r.text for r in found] == [texts[0], "three\nfour", texts[2], texts[3], *(f"page {i}" for i in range(1, 20))]
