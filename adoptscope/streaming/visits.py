@@ -7,14 +7,15 @@ restart rewrites the same folder instead of adding rows. The current table is
 the latest row per key over the committed batches (``latest``).
 
 Late rows are placed by their own time: visit statistics are order-free
-aggregates, and the cohort and alert states keep one summary row per active
-day of the account, so a late visit updates its day and the result is
-recomputed from the day summaries. Nothing is dropped for being late.
+aggregates, and cohorts and alerts follow from running totals per account and
+day. One stream keeps these totals with built-in aggregates, which spread a
+busy account's rows over all tasks; a second one reads the changed totals and
+recomputes the accounts they belong to. Nothing is dropped for being late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -96,9 +97,34 @@ def streaming_visit_stats(spark: SparkSession, source: str, output: str, checkpo
     return visit_stats_table(state)
 
 
+# ---- totals per account and day --------------------------------------------------------------
+
+_DAY_TOTALS = "user_id long, day long, log_rows long, rows long, visits long, first long, last long"
+
+
+def day_totals_stream(stream: DataFrame) -> DataFrame:
+    """Per account and day so far: log rows, rows with a value, visits, and first and last time in seconds."""
+    seconds = F.unix_seconds("time_stamp")
+    return (stream.where("user_id is not null and time_stamp is not null")
+            .groupBy("user_id", F.floor(seconds / SECONDS_PER_DAY).alias("day"))
+            .agg(F.count(F.lit(1)).alias("log_rows"), F.count("visited").alias("rows"),
+                 F.coalesce(F.sum("visited"), F.lit(0)).cast("long").alias("visits"),
+                 F.min(seconds).alias("first"), F.max(seconds).alias("last")))
+
+
+def run_over_day_totals(stream: DataFrame, accounts: Callable[[DataFrame], DataFrame], output: str,
+                        checkpoint: str) -> None:
+    """Bring the day totals up to date, then what ``accounts`` makes of those that changed; both resume."""
+    spark, totals = stream.sparkSession, f"{checkpoint}/day-totals"
+    run_to_end(day_totals_stream(stream), totals, f"{checkpoint}/day-totals-state")
+    p, fs = _hadoop_path(spark, totals)
+    if fs.exists(p):
+        run_to_end(accounts(spark.readStream.schema(_DAY_TOTALS).parquet(f"{totals}/*")), output, f"{checkpoint}/accounts")
+
+
 # ---- cohorts ---------------------------------------------------------------------------------
 
-_DAY_STATE = "days array<long>, rows array<long>, visits array<long>"
+_DAY_STATE = "days array<long>, log_rows array<long>, rows array<long>, visits array<long>"
 _COHORT_SCHEMA = "user_id long, adopted boolean, user_segment string"
 
 
@@ -109,11 +135,7 @@ def cohort_updater(min_visits: int = 3, max_days: int = 7):
     workers by value and needs nothing but numpy and pandas there.
     ``update.segment`` exposes the rule on a day summary.
     """
-    day_seconds = SECONDS_PER_DAY
-
-    def epoch_seconds(ts: pd.Series) -> np.ndarray:
-        t = pd.to_datetime(ts, utc=True)
-        return ((t - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(seconds=1)).to_numpy(dtype=np.int64)
+    columns = ["day", "log_rows", "rows", "visits"]
 
     def segment(days: np.ndarray, rows: np.ndarray, visits: np.ndarray) -> str:
         # The gap-sum rule on a sorted day summary, as in operators.adoption.
@@ -128,17 +150,13 @@ def cohort_updater(min_visits: int = 3, max_days: int = 7):
         return "adopted" if ((d - start)[ok] <= max_days).any() else "sporadic"
 
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches))
-        new = pd.DataFrame({"day": epoch_seconds(pdf["time_stamp"]) // day_seconds,
-                            "rows": pdf["visited"].notna().to_numpy(dtype=np.int64),
-                            "visits": pdf["visited"].fillna(0).to_numpy(dtype=np.int64)})
+        totals = [batch[columns] for batch in batches]
         if state.exists:
-            days, rows, visits = state.get
-            new = pd.concat([new, pd.DataFrame({"day": days, "rows": rows, "visits": visits})])
-        merged = new.groupby("day", sort=True).sum()
-        days = merged.index.to_numpy(dtype=np.int64)
-        rows, visits = merged["rows"].to_numpy(dtype=np.int64), merged["visits"].to_numpy(dtype=np.int64)
-        state.update((days.tolist(), rows.tolist(), visits.tolist()))
+            totals.append(pd.DataFrame(dict(zip(columns, state.get))))
+        # a day's totals only grow, so the latest are those over most log rows
+        merged = pd.concat(totals).sort_values(["day", "log_rows"]).drop_duplicates("day", keep="last")
+        days, seen, rows, visits = (merged[c].to_numpy(dtype=np.int64) for c in columns)
+        state.update((days.tolist(), seen.tolist(), rows.tolist(), visits.tolist()))
         seg = segment(days, rows, visits)
         yield pd.DataFrame({"user_id": [key[0]], "adopted": [seg == "adopted"], "user_segment": [seg]})
 
@@ -146,10 +164,9 @@ def cohort_updater(min_visits: int = 3, max_days: int = 7):
     return update
 
 
-def adoption_flags_stream(stream: DataFrame, min_visits: int = 3, max_days: int = 7) -> DataFrame:
-    """Each account's current cohort, re-derived from its day summaries whenever it has new rows."""
-    return (stream.where(F.col("user_id").isNotNull())
-            .groupBy("user_id")
+def adoption_flags_stream(totals: DataFrame, min_visits: int = 3, max_days: int = 7) -> DataFrame:
+    """Each account's current cohort, re-derived from its day totals whenever some have changed."""
+    return (totals.groupBy("user_id")
             .applyInPandasWithState(cohort_updater(min_visits, max_days), _COHORT_SCHEMA,
                                     _DAY_STATE, "update", GroupStateTimeout.NoTimeout))
 
@@ -157,8 +174,8 @@ def adoption_flags_stream(stream: DataFrame, min_visits: int = 3, max_days: int
 def streaming_adoption_flags(spark: SparkSession, source: str, output: str, checkpoint: str,
                              min_visits: int = 3, max_days: int = 7,
                              files_per_batch: int = 1) -> DataFrame:
-    run_to_end(adoption_flags_stream(visit_stream(spark, source, files_per_batch), min_visits, max_days),
-               output, checkpoint)
+    run_over_day_totals(visit_stream(spark, source, files_per_batch),
+                        lambda totals: adoption_flags_stream(totals, min_visits, max_days), output, checkpoint)
     return latest(spark, output, ["user_id"], _COHORT_SCHEMA)
 
 
@@ -180,11 +197,7 @@ def alert_updater(idle_days: int = 14):
     if idle_days < 1:
         raise ValueError("idle_days must be at least 1")
     idle_seconds = idle_days * SECONDS_PER_DAY
-    day_seconds, hour_seconds = SECONDS_PER_DAY, SECONDS_PER_HOUR
-
-    def epoch_seconds(ts: pd.Series) -> np.ndarray:
-        t = pd.to_datetime(ts, utc=True)
-        return ((t - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(seconds=1)).to_numpy(dtype=np.int64)
+    hour_seconds = SECONDS_PER_HOUR
 
     def alerts_of(first: np.ndarray, last: np.ndarray) -> dict[int, int]:
         # idle_end -> idle_start over consecutive active days (arrays sorted by day).
@@ -192,8 +205,7 @@ def alert_updater(idle_days: int = 14):
         return {int(first[i + 1]): int(last[i]) for i in np.nonzero(gaps >= idle_seconds)[0]}
 
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        secs = epoch_seconds(pd.concat(list(batches))["time_stamp"])
-        new = pd.DataFrame({"day": secs // day_seconds, "first": secs, "last": secs})
+        new = pd.concat([batch[["day", "first", "last"]] for batch in batches])
         emitted: dict[int, int] = {}
         if state.exists:
             days, first, last, ends, starts = state.get
@@ -220,22 +232,21 @@ def alert_updater(idle_days: int = 14):
     return update
 
 
-def reengagement_alerts_stream(stream: DataFrame, idle_days: int = 14) -> DataFrame:
+def reengagement_alerts_stream(totals: DataFrame, idle_days: int = 14) -> DataFrame:
     """Alert rows (and corrections) whenever an account returns after ``idle_days`` or more.
 
     A new alert is emitted once; a late visit that lands inside an alerted idle
     period emits a correction of that alert (or a deletion), never a repeat.
     """
-    return (stream.where(F.col("user_id").isNotNull())
-            .groupBy("user_id")
+    return (totals.groupBy("user_id")
             .applyInPandasWithState(alert_updater(idle_days), _ALERT_SCHEMA, _ALERT_STATE, "update",
                                     GroupStateTimeout.NoTimeout))
 
 
 def streaming_reengagement_alerts(spark: SparkSession, source: str, output: str, checkpoint: str,
                                   idle_days: int = 14, files_per_batch: int = 1) -> DataFrame:
-    run_to_end(reengagement_alerts_stream(visit_stream(spark, source, files_per_batch), idle_days),
-               output, checkpoint)
+    run_over_day_totals(visit_stream(spark, source, files_per_batch),
+                        lambda totals: reengagement_alerts_stream(totals, idle_days), output, checkpoint)
     current = latest(spark, output, ["user_id", "idle_end"], _ALERT_SCHEMA)
     return current.select("user_id", "idle_start", "idle_end", "idle_hours")
 

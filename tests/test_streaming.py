@@ -32,6 +32,11 @@ def _run_in_two_sessions(spark, log, tmp_dir, start):
     return start(src)
 
 
+def _one_file(log, tmp_dir):
+    log.coalesce(1).write.parquet(f"{tmp_dir}/src/f0")
+    return f"{tmp_dir}/src"
+
+
 def test_stream_visit_stats_equal_batch(spark, log, tmp_dir):
     out, ckpt = f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
     got = _run_in_two_sessions(
@@ -49,6 +54,15 @@ def test_stream_cohorts_equal_batch(spark, log, tmp_dir):
     assert sorted(got.collect()) == sorted(adoption.score_adopted(log).collect())
 
 
+def test_accounts_are_fed_one_row_per_day(spark, log, tmp_dir):
+    totals = f"{tmp_dir}/ckpt/day-totals"
+    streaming.streaming_adoption_flags(spark, f"{_one_file(log, tmp_dir)}/*", f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
+    found = spark.read.parquet(totals)
+    dated = log.where("user_id is not null and time_stamp is not null")
+    assert found.count() == dated.select("user_id", F.to_date("time_stamp")).distinct().count() < dated.count()
+    assert found.agg(F.sum("log_rows")).first()[0] == dated.count()
+
+
 def test_stream_alerts_equal_batch_and_brute_force(spark, log, tmp_dir):
     out, ckpt = f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
     got = _run_in_two_sessions(
