@@ -2,6 +2,7 @@
 
 import re
 
+from adoptscope import session
 from adoptscope.operators import adoption, features, visits
 from adoptscope.sources import tables
 
@@ -65,3 +66,17 @@ def test_marking_visits_reads_the_log_once_more_after_the_accounts(spark, sf001)
     for job in (adoption.qualifying_visits, adoption.visits_with_adoption):
         scans = re.findall(r"FileScan parquet \[([^\]]*)\]", _without_adaptive(spark, lambda: job(e)))
         assert sum("time_stamp" in columns for columns in scans) == 1
+
+
+def test_tasks_grow_in_number_with_the_table(spark, tmp_dir, monkeypatch):
+    parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    spark.range(100).selectExpr("timestamp_seconds(id) as time_stamp", "id as user_id", "1 as visited").write.parquet(
+        f"{tmp_dir}/engagement.parquet")
+    spark.conf.unset(parts)
+    monkeypatch.setattr(session, "TABLE_BYTES_PER_PART", 10)
+    try:
+        counts = visits.visit_counts(tables.engagement(spark, tmp_dir))
+        exchanges = re.findall(r"Exchange hashpartitioning\(user_id#\d+L?, (\d+)\)", _plan(counts))
+        assert exchanges and all(int(n) > 50 for n in exchanges)
+    finally:
+        spark.conf.unset(parts)
