@@ -10,6 +10,7 @@ into tables by the text after the last ``_``, and finds each file's columns by i
 from __future__ import annotations
 
 import csv
+import math
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ from adoptscope.functions.times import TIME_TEXT_FORMAT, format_time_text
 from adoptscope.sources import landing as L
 from adoptscope.sources.tables import ENGAGEMENT_SCHEMA, USERS_SCHEMA, table_path
 
+# A file with quoted line breaks is read by one task.
+ROWS_PER_FILE = 1_000_000
 TABLE_SCHEMAS = {"users": USERS_SCHEMA, "engagement": ENGAGEMENT_SCHEMA}
 
 
@@ -45,14 +48,14 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_csv_table(spark: SparkSession, df: DataFrame, folder: str, table: str,
-                    prefix: str = "export", parts: int | None = None) -> list[str]:
+                    prefix: str = "export", parts: int = 1) -> list[str]:
     """Write ``df`` as ``<folder>/<prefix><NNNNN>_<table>.csv`` files, each with a header line.
 
-    Rows are spread over ``parts`` parts by a hash of the whole row (default:
-    the frame's partition count); each part gets its header row and is written
-    by one task with the header sorted first.
+    Rows are spread over ``parts`` parts by a hash of the whole row, or over more if these
+    would have over ``ROWS_PER_FILE`` rows each; each part gets its header row and is
+    written by one task with the header sorted first.
     """
-    parts = parts or max(1, df.rdd.getNumPartitions())
+    parts = max(parts, math.ceil(df.count() / ROWS_PER_FILE))
     header = ",".join(df.columns)
     body = (csv_lines(df)
             .withColumn("_part", F.pmod(F.xxhash64("line"), F.lit(parts)).cast("int"))

@@ -46,3 +46,12 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
     (tmp_path / "b_engagement.csv").write_text("time_stamp,user_id\n")
     with pytest.raises(ValueError, match="no column visited"):
         csv_io.read_csv_folder(spark, str(tmp_path))
+
+
+def test_large_tables_are_exported_as_more_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 50)
+    log = spark.range(1000).selectExpr("timestamp_seconds(id) as time_stamp", "id as user_id", "1 as visited").coalesce(1)
+    files = csv_io.write_csv_table(spark, log, str(tmp_path), "engagement")
+    assert len(files) == 20
+    assert max(spark.read.text(file).count() for file in files) < 100
+    assert sorted(csv_io.read_csv_folder(spark, str(tmp_path))["engagement"].collect()) == sorted(log.collect())
