@@ -27,16 +27,23 @@ from adoptscope.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from adoptscope.operators.visits import GAP_SENTINEL_HOURS
 from adoptscope.sources.tables import ENGAGEMENT_SCHEMA
 
+BYTES_PER_BATCH = 256 << 20
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def visit_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The visit log at ``source`` (a folder or glob of Parquet files, or one file) as a stream."""
+def visit_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The visit log at ``source`` (a folder or glob of Parquet files, or one file) as a stream.
+
+    A batch takes ``files_per_batch`` files, or by default files of ``BYTES_PER_BATCH`` in all:
+    each batch costs some seconds and may touch every account, however few visits it brings.
+    """
     p, fs = _hadoop_path(spark, source)
-    reader = spark.readStream.schema(ENGAGEMENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(ENGAGEMENT_SCHEMA).option(*limit)
     if any(ch in source for ch in "*?[{") or fs.getFileStatus(p).isDirectory():
         return reader.parquet(source)
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
@@ -90,7 +97,7 @@ def visit_stats_table(state: DataFrame) -> DataFrame:
 
 
 def streaming_visit_stats(spark: SparkSession, source: str, output: str, checkpoint: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     run_to_end(visit_stats_stream(visit_stream(spark, source, files_per_batch)), output, checkpoint)
     state = latest(spark, output, ["user_id"],
                    "user_id long, rows long, n_visits long, first_hour long, last_hour long")
@@ -173,7 +180,7 @@ def adoption_flags_stream(totals: DataFrame, min_visits: int = 3, max_days: int
 
 def streaming_adoption_flags(spark: SparkSession, source: str, output: str, checkpoint: str,
                              min_visits: int = 3, max_days: int = 7,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | None = None) -> DataFrame:
     run_over_day_totals(visit_stream(spark, source, files_per_batch),
                         lambda totals: adoption_flags_stream(totals, min_visits, max_days), output, checkpoint)
     return latest(spark, output, ["user_id"], _COHORT_SCHEMA)
@@ -244,7 +251,7 @@ def reengagement_alerts_stream(totals: DataFrame, idle_days: int = 14) -> DataFr
 
 
 def streaming_reengagement_alerts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                                  idle_days: int = 14, files_per_batch: int = 1) -> DataFrame:
+                                  idle_days: int = 14, files_per_batch: int | None = None) -> DataFrame:
     run_over_day_totals(visit_stream(spark, source, files_per_batch),
                         lambda totals: reengagement_alerts_stream(totals, idle_days), output, checkpoint)
     current = latest(spark, output, ["user_id", "idle_end"], _ALERT_SCHEMA)

@@ -79,3 +79,11 @@ def test_stream_alerts_equal_batch_and_brute_force(spark, log, tmp_dir):
         t = g["time_stamp"].sort_values()
         n += int((t.diff().dt.total_seconds() >= 14 * 86400).sum())
     assert n == len(norm(got))
+
+
+def test_small_files_share_a_batch(spark, tmp_dir):
+    log = spark.range(60).selectExpr("timestamp_seconds(id * 9000) as time_stamp", "id % 7 as user_id", "1 as visited")
+    log.repartition(6).write.parquet(f"{tmp_dir}/log")
+    found = streaming.streaming_visit_stats(spark, f"{tmp_dir}/log", f"{tmp_dir}/out", f"{tmp_dir}/state")
+    assert {r.user_id: r.n_visits for r in found.collect()} == {i: 9 if i < 4 else 8 for i in range(7)}
+    assert spark.read.parquet(f"{tmp_dir}/out").select("batch").distinct().count() == 1
