@@ -10,16 +10,18 @@ Late rows are placed by their own time: visit statistics are order-free
 aggregates, and cohorts and alerts follow from running totals per account and
 day. One stream keeps these totals with built-in aggregates, which spread a
 busy account's rows over all tasks; a second one reads the changed totals and
-recomputes the accounts they belong to. Nothing is dropped for being late.
+recomputes the accounts they belong to, many at once: accounts share their state in
+``ACCOUNT_GROUPS`` groups. Nothing is dropped for being late.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -28,6 +30,8 @@ from adoptscope.operators.visits import GAP_SENTINEL_HOURS
 from adoptscope.sources.tables import ENGAGEMENT_SCHEMA
 
 BYTES_PER_BATCH = 256 << 20
+# Calling Python costs about as much for a few hundred accounts as for one.
+ACCOUNT_GROUPS = 1 << 11
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -129,53 +133,62 @@ def run_over_day_totals(stream: DataFrame, accounts: Callable[[DataFrame], DataF
         run_to_end(accounts(spark.readStream.schema(_DAY_TOTALS).parquet(f"{totals}/*")), output, f"{checkpoint}/accounts")
 
 
+def by_account_group(totals: DataFrame, columns: Sequence[str]) -> GroupedData:
+    """Totals grouped by a hash of their account; a group's state is one compressed table of long integers."""
+    group = F.pmod(F.xxhash64("user_id"), F.lit(ACCOUNT_GROUPS))
+    return totals.select(*columns, group.alias("account_group")).groupBy("account_group")
+
+
+_GROUP_STATE = "totals binary"
+_COHORT_TOTALS = ["user_id", "day", "log_rows", "rows", "visits"]
+
+
 # ---- cohorts ---------------------------------------------------------------------------------
 
-_DAY_STATE = "days array<long>, log_rows array<long>, rows array<long>, visits array<long>"
 _COHORT_SCHEMA = "user_id long, adopted boolean, user_segment string"
 
 
 def cohort_updater(min_visits: int = 3, max_days: int = 7):
-    """The per-account state function of the cohort stream.
+    """The state function of the cohort stream, for one group of accounts.
 
-    Its helpers are defined inside, so the function travels to the Python
+    Its helper is defined inside, so the function travels to the Python
     workers by value and needs nothing but numpy and pandas there.
-    ``update.segment`` exposes the rule on a day summary.
     """
-    columns = ["day", "log_rows", "rows", "visits"]
+    columns = list(_COHORT_TOTALS)
 
-    def segment(days: np.ndarray, rows: np.ndarray, visits: np.ndarray) -> str:
-        # The gap-sum rule on a sorted day summary, as in operators.adoption.
-        if visits.sum() < min_visits:
-            return "low"
+    def segments(users: np.ndarray, days: np.ndarray, rows: np.ndarray, visits: np.ndarray) -> pd.DataFrame:
+        # The gap-sum rule on day summaries sorted by account and day, as in operators.adoption.
+        ids, first, account = np.unique(users, return_index=True, return_inverse=True)
+        seen = np.cumsum(rows)
+        before = (seen - rows)[first][account]
         active = rows > 0
-        d, cum = days[active], np.cumsum(rows[active])
-        ok = cum >= min_visits
-        if not ok.any():
-            return "sporadic"
-        start = d[np.searchsorted(cum, np.maximum(cum - min_visits, 1), side="left")]
-        return "adopted" if ((d - start)[ok] <= max_days).any() else "sporadic"
+        d, seen, before, account = days[active], seen[active], before[active], account[active]
+        start = d[np.searchsorted(seen, before + np.maximum(seen - before - min_visits, 1), side="left")]
+        hit = (seen - before >= min_visits) & (d - start <= max_days)
+        low = np.add.reduceat(visits, first) < min_visits
+        adopted = (np.bincount(account[hit], minlength=len(ids)) > 0) & ~low
+        return pd.DataFrame({"user_id": ids, "adopted": adopted,
+                             "user_segment": np.where(low, "low", np.where(adopted, "adopted", "sporadic"))})
 
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        totals = [batch[columns] for batch in batches]
-        if state.exists:
-            totals.append(pd.DataFrame(dict(zip(columns, state.get))))
+        new = np.concatenate([batch[columns].to_numpy(dtype=np.int64) for batch in batches])
+        kept = zlib.decompress(state.get[0]) if state.exists else b""
+        old = np.frombuffer(kept, dtype=np.int64).reshape(len(columns), -1).T
+        totals = np.concatenate([old, new])
+        totals = totals[np.lexsort((totals[:, 2], totals[:, 1], totals[:, 0]))]
         # a day's totals only grow, so the latest are those over most log rows
-        merged = pd.concat(totals).sort_values(["day", "log_rows"]).drop_duplicates("day", keep="last")
-        days, seen, rows, visits = (merged[c].to_numpy(dtype=np.int64) for c in columns)
-        state.update((days.tolist(), seen.tolist(), rows.tolist(), visits.tolist()))
-        seg = segment(days, rows, visits)
-        yield pd.DataFrame({"user_id": [key[0]], "adopted": [seg == "adopted"], "user_segment": [seg]})
+        totals = totals[np.append((totals[1:, :2] != totals[:-1, :2]).any(axis=1), True)]
+        state.update((zlib.compress(totals.tobytes("F"), 1),))
+        users, days, _, rows, visits = totals[np.isin(totals[:, 0], new[:, 0])].T
+        yield segments(users, days, rows, visits)
 
-    update.segment = segment
     return update
 
 
 def adoption_flags_stream(totals: DataFrame, min_visits: int = 3, max_days: int = 7) -> DataFrame:
     """Each account's current cohort, re-derived from its day totals whenever some have changed."""
-    return (totals.groupBy("user_id")
-            .applyInPandasWithState(cohort_updater(min_visits, max_days), _COHORT_SCHEMA,
-                                    _DAY_STATE, "update", GroupStateTimeout.NoTimeout))
+    return by_account_group(totals, _COHORT_TOTALS).applyInPandasWithState(
+        cohort_updater(min_visits, max_days), _COHORT_SCHEMA, _GROUP_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
 def streaming_adoption_flags(spark: SparkSession, source: str, output: str, checkpoint: str,

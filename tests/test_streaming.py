@@ -1,5 +1,6 @@
 """Streams over a log split into files that arrive out of time order, with a restart in between."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +88,22 @@ def test_small_files_share_a_batch(spark, tmp_dir):
     found = streaming.streaming_visit_stats(spark, f"{tmp_dir}/log", f"{tmp_dir}/out", f"{tmp_dir}/state")
     assert {r.user_id: r.n_visits for r in found.collect()} == {i: 9 if i < 4 else 8 for i in range(7)}
     assert spark.read.parquet(f"{tmp_dir}/out").select("batch").distinct().count() == 1
+
+
+@pytest.mark.parametrize("updater", [streaming.cohort_updater])
+def test_accounts_share_a_call_and_late_days_reach_theirs_alone(updater):
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def totals(*rows):
+        found = pd.DataFrame(rows, columns=["user_id", "day"]).assign(log_rows=1, rows=1, visits=1)
+        return found.assign(first=found["day"] * 86400, last=found["day"] * 86400)
+
+    state, update = State(), updater()
+    first = pd.concat(update((0,), iter([totals((1, 10), (1, 40), (1, 41)), totals((2, 10), (2, 40), (3, 7))]), state))
+    late = pd.concat(update((0,), iter([totals((2, 30))]), state))
+    assert dict(zip(first["user_id"], first["user_segment"])) == {1: "sporadic", 2: "low", 3: "low"}
+    assert late.values.tolist() == [[2, False, "sporadic"]]
