@@ -141,6 +141,7 @@ def by_account_group(totals: DataFrame, columns: Sequence[str]) -> GroupedData:
 
 _GROUP_STATE = "totals binary"
 _COHORT_TOTALS = ["user_id", "day", "log_rows", "rows", "visits"]
+_ALERT_TOTALS = ["user_id", "day", "first", "last"]
 
 
 # ---- cohorts ---------------------------------------------------------------------------------
@@ -201,54 +202,50 @@ def streaming_adoption_flags(spark: SparkSession, source: str, output: str, chec
 
 # ---- idle-return alerts -----------------------------------------------------------------------
 
-_ALERT_STATE = ("days array<long>, first array<long>, last array<long>, "
-                "alert_end array<long>, alert_start array<long>")
 _ALERT_SCHEMA = ("user_id long, idle_end timestamp, idle_start timestamp, idle_hours double, "
                  "deleted boolean")
 
 
 def alert_updater(idle_days: int = 14):
-    """The per-account state function of the alert stream (self-contained, like ``cohort_updater``).
+    """The state function of the alert stream, for one group of accounts (self-contained, like ``cohort_updater``).
 
-    State per account: first and last visit time of each active day, and the
-    alerts already emitted. Visits within one day are less than a day apart,
+    State: first and last visit time of each account's active days, from which the
+    alerts already emitted follow. Visits within one day are less than a day apart,
     so with idle_days >= 1 only consecutive active days can form an alert.
     """
     if idle_days < 1:
         raise ValueError("idle_days must be at least 1")
     idle_seconds = idle_days * SECONDS_PER_DAY
     hour_seconds = SECONDS_PER_HOUR
+    columns = list(_ALERT_TOTALS)
 
-    def alerts_of(first: np.ndarray, last: np.ndarray) -> dict[int, int]:
-        # idle_end -> idle_start over consecutive active days (arrays sorted by day).
-        gaps = first[1:] - last[:-1]
-        return {int(first[i + 1]): int(last[i]) for i in np.nonzero(gaps >= idle_seconds)[0]}
+    def alerts_of(totals: np.ndarray) -> dict[tuple[int, int], int]:
+        # (account, idle_end) -> idle_start over consecutive active days (sorted by account and day).
+        users, _, first, last = totals.T
+        i = np.flatnonzero((users[1:] == users[:-1]) & (first[1:] - last[:-1] >= idle_seconds))
+        return dict(zip(zip(users[i].tolist(), first[i + 1].tolist()), last[i].tolist()))
 
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat([batch[["day", "first", "last"]] for batch in batches])
-        emitted: dict[int, int] = {}
-        if state.exists:
-            days, first, last, ends, starts = state.get
-            new = pd.concat([new, pd.DataFrame({"day": days, "first": first, "last": last})])
-            emitted = dict(zip(ends, starts))
-        merged = new.groupby("day", sort=True).agg({"first": "min", "last": "max"})
-        first = merged["first"].to_numpy(dtype=np.int64)
-        last = merged["last"].to_numpy(dtype=np.int64)
-        alerts = alerts_of(first, last)
-        changed = [(e, s, False) for e, s in alerts.items() if emitted.get(e) != s]
-        removed = [(e, emitted[e], True) for e in emitted if e not in alerts]
-        state.update((merged.index.to_numpy(dtype=np.int64).tolist(), first.tolist(), last.tolist(),
-                      list(alerts), list(alerts.values())))
-        out = changed + removed
+        kept = zlib.decompress(state.get[0]) if state.exists else b""
+        old = np.frombuffer(kept, dtype=np.int64).reshape(len(columns), -1).T
+        totals = np.concatenate([old, *(batch[columns].to_numpy(dtype=np.int64) for batch in batches)])
+        totals = totals[np.lexsort((totals[:, 1], totals[:, 0]))]
+        starts = np.flatnonzero(np.append(True, (totals[1:, :2] != totals[:-1, :2]).any(axis=1)))
+        totals = np.column_stack([totals[starts, :2], np.minimum.reduceat(totals[:, 2], starts),
+                                  np.maximum.reduceat(totals[:, 3], starts)])
+        state.update((zlib.compress(totals.tobytes("F"), 1),))
+        emitted, alerts = alerts_of(old), alerts_of(totals)
+        out = [(u, e, s, False) for (u, e), s in alerts.items() if emitted.get((u, e)) != s]
+        out += [(u, e, s, True) for (u, e), s in emitted.items() if (u, e) not in alerts]
         if out:
+            users, ends, begins, deleted = zip(*out)
             yield pd.DataFrame({
-                "user_id": [key[0]] * len(out),
-                "idle_end": pd.to_datetime([e for e, _, _ in out], unit="s", utc=True),
-                "idle_start": pd.to_datetime([s for _, s, _ in out], unit="s", utc=True),
-                "idle_hours": [(e - s) / hour_seconds for e, s, _ in out],
-                "deleted": [d for _, _, d in out]})
+                "user_id": users,
+                "idle_end": pd.to_datetime(ends, unit="s", utc=True),
+                "idle_start": pd.to_datetime(begins, unit="s", utc=True),
+                "idle_hours": (np.array(ends) - np.array(begins)) / hour_seconds,
+                "deleted": deleted})
 
-    update.alerts_of = alerts_of
     return update
 
 
@@ -258,9 +255,8 @@ def reengagement_alerts_stream(totals: DataFrame, idle_days: int = 14) -> DataFr
     A new alert is emitted once; a late visit that lands inside an alerted idle
     period emits a correction of that alert (or a deletion), never a repeat.
     """
-    return (totals.groupBy("user_id")
-            .applyInPandasWithState(alert_updater(idle_days), _ALERT_SCHEMA, _ALERT_STATE, "update",
-                                    GroupStateTimeout.NoTimeout))
+    return by_account_group(totals, _ALERT_TOTALS).applyInPandasWithState(
+        alert_updater(idle_days), _ALERT_SCHEMA, _GROUP_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
 def streaming_reengagement_alerts(spark: SparkSession, source: str, output: str, checkpoint: str,

@@ -90,7 +90,7 @@ def test_small_files_share_a_batch(spark, tmp_dir):
     assert spark.read.parquet(f"{tmp_dir}/out").select("batch").distinct().count() == 1
 
 
-@pytest.mark.parametrize("updater", [streaming.cohort_updater])
+@pytest.mark.parametrize("updater", [streaming.cohort_updater, streaming.alert_updater])
 def test_accounts_share_a_call_and_late_days_reach_theirs_alone(updater):
     class State:
         exists = False
@@ -105,5 +105,9 @@ def test_accounts_share_a_call_and_late_days_reach_theirs_alone(updater):
     state, update = State(), updater()
     first = pd.concat(update((0,), iter([totals((1, 10), (1, 40), (1, 41)), totals((2, 10), (2, 40), (3, 7))]), state))
     late = pd.concat(update((0,), iter([totals((2, 30))]), state))
-    assert dict(zip(first["user_id"], first["user_segment"])) == {1: "sporadic", 2: "low", 3: "low"}
-    assert late.values.tolist() == [[2, False, "sporadic"]]
+    if updater is streaming.cohort_updater:
+        assert dict(zip(first["user_id"], first["user_segment"])) == {1: "sporadic", 2: "low", 3: "low"}
+        assert late.values.tolist() == [[2, False, "sporadic"]]
+    else:
+        assert sorted(zip(first["user_id"], first["idle_hours"], first["deleted"])) == [(1, 720, False), (2, 720, False)]
+        assert sorted(zip(late["user_id"], late["idle_hours"], late["deleted"])) == [(2, 480, False), (2, 720, True)]
