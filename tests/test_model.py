@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from adoptscope.modeling import evaluation, forest, search
@@ -94,3 +95,13 @@ def test_segments_and_drop_change_the_training_set(spark, training):
     assert len(ablated.columns) == 2 + 8
     with pytest.raises(ValueError):
         segments.training_set(seg, names, drop=["not_a_feature"])
+
+
+def test_fits_remember_each_rows_node_and_grow_the_same_trees(spark):
+    rows = spark.range(400).selectExpr("id as user_id", "id * 7 % 31 as a", "id * 11 % 17 as b",
+                                       "cast(id * 7 % 31 > id * 11 % 17 as int) as label")
+    data = forest.weighted(forest.binary_label(VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)))
+    trees = forest.classifier(forest.ForestSettings(n_estimators=5), 2)
+    assert trees.getCacheNodeIds()
+    found = [trees.copy({trees.cacheNodeIds: cached}).fit(data).toDebugString.split("\n", 1)[1] for cached in (True, False)]
+    assert found[0] == found[1]
