@@ -47,6 +47,17 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def csv_parts(df: DataFrame, parts: int) -> DataFrame:
+    """The lines of ``parts`` CSV files, each file in a task of its own with its header line first."""
+    body = (csv_lines(df)
+            .withColumn("_part", F.pmod(F.xxhash64("line"), F.lit(parts)).cast("int"))
+            .withColumn("_order", F.lit(1)))
+    heads = (df.sparkSession.range(parts).select(F.col("id").cast("int").alias("_part"))
+             .withColumn("line", F.lit(",".join(df.columns))).withColumn("_order", F.lit(0)))
+    return (body.unionByName(heads).repartitionById(parts, "_part")
+            .sortWithinPartitions("_part", "_order").drop("_order"))
+
+
 def write_csv_table(spark: SparkSession, df: DataFrame, folder: str, table: str,
                     prefix: str = "export", parts: int = 1) -> list[str]:
     """Write ``df`` as ``<folder>/<prefix><NNNNN>_<table>.csv`` files, each with a header line.
@@ -56,16 +67,8 @@ def write_csv_table(spark: SparkSession, df: DataFrame, folder: str, table: str,
     written by one task with the header sorted first.
     """
     parts = max(parts, math.ceil(df.count() / ROWS_PER_FILE))
-    header = ",".join(df.columns)
-    body = (csv_lines(df)
-            .withColumn("_part", F.pmod(F.xxhash64("line"), F.lit(parts)).cast("int"))
-            .withColumn("_order", F.lit(1)))
-    heads = (spark.range(parts).select(F.col("id").cast("int").alias("_part"))
-             .withColumn("line", F.lit(header)).withColumn("_order", F.lit(0)))
     staging = f"{folder}/_staging_{table}"
-    (body.unionByName(heads).repartition(parts, "_part")
-     .sortWithinPartitions("_part", "_order").drop("_order")
-     .write.mode("overwrite").partitionBy("_part").text(staging))
+    csv_parts(df, parts).write.mode("overwrite").partitionBy("_part").text(staging)
     src, fs = _fs(spark, staging)
     written = []
     for status in fs.listStatus(src):

@@ -2,6 +2,8 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from adoptscope.plans import jobs
 from adoptscope.sources import csv_io
 
@@ -55,3 +57,9 @@ def test_large_tables_are_exported_as_more_files(spark, tmp_path, monkeypatch):
     assert len(files) == 20
     assert max(spark.read.text(file).count() for file in files) < 100
     assert sorted(csv_io.read_csv_folder(spark, str(tmp_path))["engagement"].collect()) == sorted(log.collect())
+
+
+def test_each_csv_file_has_a_task_of_its_own(spark):
+    lines = csv_io.csv_parts(spark.range(2000), 40)
+    tasks = lines.select("_part", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == len({r.task for r in tasks}) == 40
