@@ -4,7 +4,8 @@ import math
 
 from pyspark.sql import functions as F
 
-from adoptscope.session import TABLE_ROWS_PER_PART, fit_tasks
+from adoptscope.session import READ_ROWS_PER_TASK, TABLE_ROWS_PER_PART, fit_tasks
+from adoptscope.sources import tables
 
 
 def test_tables_that_compress_well_get_as_many_parts_as_others(spark, tmp_dir):
@@ -17,3 +18,14 @@ def test_tables_that_compress_well_get_as_many_parts_as_others(spark, tmp_dir):
     assert int(spark.conf.get(key)) == math.ceil(rows / TABLE_ROWS_PER_PART)
     if before is not None:
         spark.conf.set(key, before)
+
+
+def test_no_task_reads_more_than_its_share_of_a_large_row_group(spark, tmp_dir):
+    rows = 2 * READ_ROWS_PER_TASK + 5
+    (spark.range(0, rows, 1, 1).select(F.timestamp_seconds(F.col("id") % 9).alias("time_stamp"), F.col("id").alias("user_id"),
+                                       F.lit(1).alias("visited")).write.parquet(f"{tmp_dir}/engagement.parquet"))
+    for read in (tables.engagement, tables.engagement_in_file_order):
+        log = read(spark, tmp_dir)
+        assert max(r["count"] for r in log.groupBy(F.spark_partition_id()).count().collect()) <= READ_ROWS_PER_TASK
+        assert log.agg(F.count_distinct("user_id"), F.sum("user_id")).first()[:] == (rows, rows * (rows - 1) // 2)
+    assert log.where("user_id != row_index or time_stamp != timestamp_seconds(user_id % 9)").isEmpty()
